@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from loanflow import config, session
 from loanflow.config import OwnershipReviewConfig, QueueStatusConfig
 from loanflow.operators import applications as apps
+from loanflow.operators import audits as aud
 from loanflow.operators import calendar as cal
 from loanflow.operators import intake as itk
 from loanflow.operators import queues as qs
+from loanflow.operators import sketches as sk
 from loanflow.plans import ownership_review as orv
 from loanflow.plans import queue_status as qsr
 from loanflow.sources.extracts import Extracts
@@ -305,3 +307,58 @@ def queue_status_history(spark: SparkSession, base: str, first: _dt.date | None
     first = first or last - _dt.timedelta(days=6)
     path = history_path or session.run_dir(spark, "queue_status_history")
     return qsr.queue_status_history(spark, _x(spark, base), path, first, last, clock)
+
+
+# --- audits -------------------------------------------------------------------------------------------------
+
+def _tables(x: Extracts, names) -> dict:
+    return {n: x.table(n) for n in names}
+
+
+def duplicate_row_audit(spark: SparkSession, base: str) -> DataFrame:
+    return aud.duplicate_row_audit(_tables(_x(spark, base), aud.DUPLICATE_AUDIT_TABLES))
+
+
+def orphan_code_audit(spark: SparkSession, base: str) -> DataFrame:
+    names = {t for t, _, _ in aud.CODE_CHECKS} | {"code_list"}
+    return aud.orphan_code_audit(_tables(_x(spark, base), names))
+
+
+def custom_field_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return aud.custom_field_conflicts(_x(spark, base).custom_field)
+
+
+def date_anomaly_audit(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return aud.date_anomaly_audit(_tables(_x(spark, base), ("app_detail", "app_dates", "queue_history",
+                                                            "document_request")), as_of)
+
+
+def field_fill_rates(spark: SparkSession, base: str) -> DataFrame:
+    x = _x(spark, base)
+    return aud.field_fill_rates(x.app_detail, x.custom_field)
+
+
+def holiday_resolution_audit(spark: SparkSession, base: str) -> DataFrame:
+    return aud.holiday_resolution_audit(_x(spark, base).holiday)
+
+
+# --- sketches and percentiles -------------------------------------------------------------------------------
+
+def approx_distinct_details_per_queue(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_distinct_details_per_queue(_x(spark, base).queue_history)
+
+
+def approx_age_quantiles(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    snap = _snapshot(spark, _x(spark, base), as_of)
+    return sk.approx_quantiles(snap, ["loan_type_id"], "age", {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95})
+
+
+def approx_top_custom_values(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    top = sk.top_values(_x(spark, base).custom_field, "field_id", "field_value", k)
+    return top.select("field_id", "field_value", F.col("n").alias("count_estimate"))
+
+
+def median_dwell_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    dwell = qs.queue_dwell_times(_x(spark, base).queue_history)
+    out = sk.exact_percentiles(dwell, ["queue_id"], "dwell_seconds", {"median_seconds": 0.5, "p90_seconds": 0.9})
+    return out.select("queue_id", "visits", "median_seconds", "p90_seconds")

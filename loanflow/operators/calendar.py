@@ -79,13 +79,13 @@ def holiday_dates(holiday: DataFrame) -> DataFrame:
     day parts, which give NULL when a part is NULL or the date is impossible.
     Repeated rows are kept; holidays do not recur.
     """
-    return holiday.where(F.col("is_active") == 1).select(
-        "holiday_name",
-        F.coalesce(
-            F.col("begin_ts").cast(T.DateType()),
-            F.when(F.col("begin_ts").isNull(), parts_to_date(F.col("year_num"), F.col("month_num"), F.col("day_num"))),
-        ).alias("day"),
-    )
+    return holiday.where(F.col("is_active") == 1).select("holiday_name", resolved_holiday_day().alias("day"))
+
+
+def resolved_holiday_day() -> Column:
+    """The one date a holiday row names: its begin date when set, else its year, month and day parts."""
+    parts = parts_to_date(F.col("year_num"), F.col("month_num"), F.col("day_num"))
+    return F.when(F.col("begin_ts").isNotNull(), F.col("begin_ts").cast(T.DateType())).otherwise(parts)
 
 
 def non_business_dates(spark: SparkSession, holiday: DataFrame, as_of: _dt.datetime,
