@@ -362,3 +362,69 @@ def median_dwell_by_queue(spark: SparkSession, base: str) -> DataFrame:
     dwell = qs.queue_dwell_times(_x(spark, base).queue_history)
     out = sk.exact_percentiles(dwell, ["queue_id"], "dwell_seconds", {"median_seconds": 0.5, "p90_seconds": 0.9})
     return out.select("queue_id", "visits", "median_seconds", "p90_seconds")
+
+
+# --- graphs -------------------------------------------------------------------------------------------------
+
+def related_application_groups(spark: SparkSession, base: str) -> DataFrame:
+    from loanflow.operators.graph import related_application_groups as groups
+
+    return groups(_x(spark, base).app_party)
+
+
+# --- loading ------------------------------------------------------------------------------------------------
+
+def load_loan_extracts(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Validate every extract and write clean tables and a quarantine table under ``output_path``."""
+    from loanflow.sources.loader import load_loan_extracts as load
+
+    session.configure(spark)
+    return load(spark, base, output_path or session.run_dir(spark, "loaded_extracts"))
+
+
+# --- streams ------------------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, checkpoint_dir: str | None, output_dir: str | None):
+    root = session.run_dir(spark, name)
+    return checkpoint_dir or f"{root}/checkpoint", output_dir or f"{root}/state"
+
+
+def queue_volume_stream(spark: SparkSession, base: str, checkpoint_dir: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    from loanflow.sources.extracts import stream_extract
+    from loanflow.streaming import views
+
+    _x(spark, base)
+    ck, out = _stream_dirs(spark, "queue_volume_stream", checkpoint_dir, output_dir)
+    return views.queue_volume_stream(spark, stream_extract(spark, base, "queue_history"), ck, out)
+
+
+def queue_history_stream_current(spark: SparkSession, base: str, checkpoint_dir: str | None = None,
+                                 output_dir: str | None = None) -> DataFrame:
+    from loanflow.sources.extracts import stream_extract
+    from loanflow.streaming import views
+
+    x = _x(spark, base)
+    ck, out = _stream_dirs(spark, "queue_history_stream_current", checkpoint_dir, output_dir)
+    return views.queue_history_stream_current(spark, stream_extract(spark, base, "queue_history"), x.code_list, ck, out)
+
+
+def review_queue_alert_stream(spark: SparkSession, base: str, checkpoint_dir: str | None = None,
+                              output_dir: str | None = None) -> DataFrame:
+    from loanflow.sources.extracts import stream_extract
+    from loanflow.streaming import views
+
+    x = _x(spark, base)
+    ck, out = _stream_dirs(spark, "review_queue_alert_stream", checkpoint_dir, output_dir)
+    return views.review_queue_alert_stream(spark, stream_extract(spark, base, "queue_history"), x.app_detail, ck, out)
+
+
+def daily_intake_stream(spark: SparkSession, base: str, checkpoint_dir: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    from loanflow.sources.extracts import stream_extract
+    from loanflow.streaming import views
+
+    x = _x(spark, base)
+    ck, out = _stream_dirs(spark, "daily_intake_stream", checkpoint_dir, output_dir)
+    return views.daily_intake_stream(spark, stream_extract(spark, base, "app_dates"), x.app_detail, x.app_status,
+                                     x.code_list, ck, out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("loanflow.operators", "loanflow.plans")
+_FOLDERS = ("loanflow.operators", "loanflow.plans", "loanflow.streaming", "loanflow.sources")
 
 
 def oracle_queries() -> dict[str, str]:
