@@ -428,3 +428,26 @@ def daily_intake_stream(spark: SparkSession, base: str, checkpoint_dir: str | No
     ck, out = _stream_dirs(spark, "daily_intake_stream", checkpoint_dir, output_dir)
     return views.daily_intake_stream(spark, stream_extract(spark, base, "app_dates"), x.app_detail, x.app_status,
                                      x.code_list, ck, out)
+
+
+# --- models and forecasts -----------------------------------------------------------------------------------
+
+def decision_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    from loanflow.operators.model import decision_outcome_model as fit_and_score
+
+    x = _x(spark, base)
+    return fit_and_score(x.app_detail, x.app_status, x.code_list, x.requested_amount, x.custom_field, x.queue_history)
+
+
+def queue_wait_forecast(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF, history_days: int = 90,
+                        horizon: int = 10) -> DataFrame:
+    from loanflow.operators.forecast import queue_wait_forecast as forecast
+
+    x = _x(spark, base)
+    return forecast(spark, x.queue_history, x.app_detail, x.holiday, as_of, history_days, horizon)
+
+
+def similar_company_names(spark: SparkSession, base: str) -> DataFrame:
+    from loanflow.operators.names import similar_company_names as similar
+
+    return similar(_x(spark, base).company)
