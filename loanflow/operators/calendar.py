@@ -157,10 +157,12 @@ class DayCounter:
     join is ever planned.
     """
 
-    def __init__(self, days: DataFrame):
+    def __init__(self, days: DataFrame, bounds: tuple | None = None):
         self.listed = days.where(F.col("day").isNotNull()).select("day").distinct()
-        row = self.listed.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count("*").alias("n")).first()
-        self.lo, self.hi, self.total = row["lo"], row["hi"], int(row["n"])
+        if bounds is None:
+            row = self.listed.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count("*").alias("n")).first()
+            bounds = (row["lo"], row["hi"], int(row["n"]))
+        self.lo, self.hi, self.total = bounds
         self.table = None
         if self.lo is not None:
             spine = self.listed.sparkSession.range(1).select(
@@ -189,30 +191,62 @@ class DayCounter:
         )
         return joined.withColumn(out, value).drop(key, f"_{out}_cum")
 
-    def count_upto(self, value: _dt.date) -> int:
-        """Number of listed days <= a Python date, computed on the cluster."""
-        if self.lo is None or value < self.lo:
-            return 0
-        if value >= self.hi:
-            return self.total
-        return int(self.listed.where(F.col("day") <= date_lit(value)).count())
+
+class CalendarFacts:
+    """Every calendar scalar a report needs for one clock, from one small aggregate.
+
+    Computes, in a single job over the window spine and the holiday lookup:
+    the span and number of non-business dates, how many fall on or before the
+    as_of day, the span and number of window business days, and the previous
+    business day of the as_of day.  It then offers range counters for
+    non-business dates and for business days without further scalar jobs.
+    """
+
+    def __init__(self, spark: SparkSession, holiday: DataFrame, as_of: _dt.datetime,
+                 lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS, years: int = config.CALENDAR_YEARS):
+        self.as_of = as_of
+        day0 = date_lit(as_of.date())
+        window = window_spine(spark, as_of, lookback_months, years)
+        spine = window.select("day", F.lit(True).alias("in_window"),
+                              F.dayofweek("day").isin(*_SATURDAY_SUNDAY).alias("off"))
+        holidays = holiday_dates(holiday).where(F.col("day").isNotNull()).select(
+            "day", F.lit(False).alias("in_window"), F.lit(True).alias("off"))
+        days = spine.unionByName(holidays).groupBy("day").agg(F.max("in_window").alias("in_window"),
+                                                             F.max("off").alias("off"))
+        nbd = non_business_dates(spark, holiday, as_of, lookback_months, years).where(F.col("day").isNotNull())
+        business = F.col("in_window") & ~F.col("off")
+        row = days.agg(
+            F.min(F.when(F.col("off"), F.col("day"))).alias("nb_lo"),
+            F.max(F.when(F.col("off"), F.col("day"))).alias("nb_hi"),
+            F.count_if(F.col("off")).alias("nb_n"),
+            F.count_if(F.col("off") & (F.col("day") <= day0)).alias("nb_upto"),
+            F.min(F.when(business, F.col("day"))).alias("b_lo"),
+            F.max(F.when(business, F.col("day"))).alias("b_hi"),
+            F.count_if(business).alias("b_n"),
+            F.max(F.when(business & (F.col("day") < day0), F.col("day"))).alias("previous_day"),
+        ).first()
+        self.non_business_upto_as_of = int(row["nb_upto"])
+        self.previous_business_day: _dt.date | None = row["previous_day"]
+        self.offset_days = (as_of.date() - self.previous_business_day).days if self.previous_business_day else None
+        self.non_business = DayCounter(nbd, (row["nb_lo"], row["nb_hi"], int(row["nb_n"])))
+        window_business = window.select("day").join(F.broadcast(nbd), "day", "left_anti")
+        self.business = DayCounter(window_business, (row["b_lo"], row["b_hi"], int(row["b_n"])))
 
 
 def non_business_day_count(spark: SparkSession, df: DataFrame, ts_col: str, holiday: DataFrame,
                            as_of: _dt.datetime, out: str = "nbd_count",
                            lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS,
-                           years: int = config.CALENDAR_YEARS) -> DataFrame:
+                           years: int = config.CALENDAR_YEARS, facts: CalendarFacts | None = None) -> DataFrame:
     """Add ``out``: non-business dates between ``date(ts_col)`` and ``date(as_of)``, both included.
 
     NULL times and entries after the as_of day count 0.
     """
-    counter = DayCounter(non_business_dates(spark, holiday, as_of, lookback_months, years))
-    upto_as_of = counter.count_upto(as_of.date())
+    facts = facts or CalendarFacts(spark, holiday, as_of, lookback_months, years)
     entry_day = F.col(ts_col).cast(T.DateType())
-    with_before = counter.attach(df, F.date_sub(entry_day, 1), f"_{out}_before")
+    with_before = facts.non_business.attach(df, F.date_sub(entry_day, 1), f"_{out}_before")
     count = F.when(
         entry_day.isNull() | (entry_day > date_lit(as_of.date())), F.lit(0)
-    ).otherwise(F.lit(upto_as_of) - F.col(f"_{out}_before"))
+    ).otherwise(F.lit(facts.non_business_upto_as_of) - F.col(f"_{out}_before"))
     return with_before.withColumn(out, count.cast("int")).drop(f"_{out}_before")
 
 
@@ -225,8 +259,7 @@ def business_days_between(spark: SparkSession, df: DataFrame, start_col: str, en
     Negative with the same rule when the end precedes the start; NULL when
     either time is NULL.
     """
-    business = business_calendar(spark, holiday, as_of, lookback_months, years).where("is_business")
-    counter = DayCounter(business.select("day"))
+    counter = CalendarFacts(spark, holiday, as_of, lookback_months, years).business
     start_day = F.col(start_col).cast(T.DateType())
     end_day = F.col(end_col).cast(T.DateType())
     staged = counter.attach(counter.attach(df, start_day, f"_{out}_s"), end_day, f"_{out}_e")

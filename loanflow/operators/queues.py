@@ -36,11 +36,11 @@ def elapsed_days_of_entries(queue_history: DataFrame, as_of: _dt.datetime) -> Da
 
 def with_business_age(spark: SparkSession, df: DataFrame, holiday: DataFrame, as_of: _dt.datetime,
                       lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS,
-                      years: int = config.CALENDAR_YEARS) -> DataFrame:
+                      years: int = config.CALENDAR_YEARS, facts: cal.CalendarFacts | None = None) -> DataFrame:
     """Add ``elapsed_days``, ``nbd_count`` and ``age`` (elapsed minus non-business days) from ``entered_ts``."""
     staged = df.withColumn("elapsed_days", elapsed_days(F.col("entered_ts"), as_of))
     staged = cal.non_business_day_count(spark, staged, "entered_ts", holiday, as_of, "nbd_count",
-                                        lookback_months, years)
+                                        lookback_months, years, facts)
     return staged.withColumn("age", (F.col("elapsed_days").cast("int") - F.col("nbd_count")).cast("int"))
 
 
@@ -54,7 +54,7 @@ def business_day_age(spark: SparkSession, queue_history: DataFrame, holiday: Dat
 def queue_snapshot(spark: SparkSession, queue_history: DataFrame, code_list: DataFrame, app_detail: DataFrame,
                    holiday: DataFrame, as_of: _dt.datetime, queues=config.MONITORED_QUEUES,
                    lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS,
-                   years: int = config.CALENDAR_YEARS) -> DataFrame:
+                   years: int = config.CALENDAR_YEARS, facts: cal.CalendarFacts | None = None) -> DataFrame:
     """Current visits of the given queues joined to their live detail, with ages.
 
     One row per (current visit, live detail row) match; repeats on either side
@@ -66,7 +66,7 @@ def queue_snapshot(spark: SparkSession, queue_history: DataFrame, code_list: Dat
     named = current.join(queue_names(code_list), "queue_id")
     details = live_details(app_detail).select(*K2, "loan_type_id", "product_id")
     rows = named.join(details, list(K2))
-    staged = with_business_age(spark, rows, holiday, as_of, lookback_months, years)
+    staged = with_business_age(spark, rows, holiday, as_of, lookback_months, years, facts)
     return staged.select(
         *K2, "entry_id", "queue_id", "queue_name", "loan_type_id", "product_id", "entered_ts",
         F.col("entered_ts").cast(T.DateType()).alias("entry_day"), "elapsed_days", "age",
@@ -161,7 +161,7 @@ def queue_visit_count(app_detail: DataFrame, queue_history: DataFrame, code_list
     return base.join(visits, list(K2), "left").select(*K2, F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"))
 
 
-def visit_sequence(queue_history: DataFrame, with_next: bool = True) -> DataFrame:
+def visit_sequence(queue_history: DataFrame, with_next: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct visits with a time, numbered per detail by (entered_ts, entry_id).
 
     Adds ``seq`` and, with ``with_next``, ``next`` (struct of the following
@@ -170,7 +170,7 @@ def visit_sequence(queue_history: DataFrame, with_next: bool = True) -> DataFram
     """
     visits = queue_history.where(F.col("entered_ts").isNotNull()).distinct()
     bucket = F.floor(epoch_seconds(F.col("entered_ts")) / F.lit(_SECONDS_PER_BUCKET))
-    return sequence_within(visits, list(K2), ["entered_ts", "entry_id"], bucket, with_next=with_next)
+    return sequence_within(visits, list(K2), ["entered_ts", "entry_id"], bucket, with_next=with_next, carry=carry)
 
 
 def queue_dwell_times(queue_history: DataFrame) -> DataFrame:
@@ -185,9 +185,10 @@ def queue_dwell_times(queue_history: DataFrame) -> DataFrame:
 
 def _consecutive_pairs(queue_history: DataFrame) -> DataFrame:
     """Consecutive visit pairs per detail: ``K2, from_queue_id, to_queue_id``."""
-    seq = visit_sequence(queue_history, with_next=False).select(*K2, "seq", "queue_id")
-    nxt = seq.select(*K2, (F.col("seq") - 1).alias("seq"), F.col("queue_id").alias("to_queue_id"))
-    return seq.join(nxt, [*K2, "seq"]).select(*K2, F.col("queue_id").alias("from_queue_id"), "to_queue_id")
+    seq = visit_sequence(queue_history, carry=("queue_id",))
+    return seq.where(F.col("next").isNotNull()).select(
+        *K2, F.col("queue_id").alias("from_queue_id"), F.col("next.queue_id").alias("to_queue_id")
+    )
 
 
 def queue_transition_counts(queue_history: DataFrame) -> DataFrame:

@@ -21,19 +21,20 @@ def sequence_within(
     bucket: Column,
     with_next: bool = True,
     prefix: str = "",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number rows per ``keys`` in ``order`` and optionally link each to the next row.
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. the day of the
     ordering time) and non-NULL.  Adds ``{prefix}seq`` (1-based position within
     the key) and, with ``with_next``, ``{prefix}next`` = struct of the
-    ``order`` columns of the following row (NULL for the last row).
-    Rows are expected to be distinct in ``keys + order``.
+    ``order`` and ``carry`` columns of the following row (NULL for the last
+    row).  Rows are expected to be distinct in ``keys + order``.
     """
     b = f"{prefix}_bucket"
     data = df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
-    ordered = F.struct(*[F.col(c) for c in order])
+    ordered = F.struct(*[F.col(c) for c in (*order, *carry)])
     data = data.withColumn(f"{prefix}_rn", F.row_number().over(inner))
     if with_next:
         data = data.withColumn(f"{prefix}_lead", F.lead(ordered).over(inner))

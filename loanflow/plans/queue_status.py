@@ -30,8 +30,7 @@ REPORT_COLUMNS = (
 def previous_business_day_of(spark: SparkSession, holiday: DataFrame, as_of: _dt.datetime,
                              cfg: QueueStatusConfig = QueueStatusConfig()) -> _dt.date | None:
     """The previous business day of the clock as a Python date (one tiny aggregate)."""
-    row = cal.previous_business_day(spark, holiday, as_of, cfg.lookback_months, cfg.years).first()
-    return row["previous_day"]
+    return cal.CalendarFacts(spark, holiday, as_of, cfg.lookback_months, cfg.years).previous_business_day
 
 
 def queue_status_report(spark: SparkSession, queue_history: DataFrame, code_list: DataFrame, app_detail: DataFrame,
@@ -44,9 +43,10 @@ def queue_status_report(spark: SparkSession, queue_history: DataFrame, code_list
     so that a single global aggregate computes every column: each partition
     pre-aggregates and only one row per partition reaches the final step.
     """
-    prev_day = previous_business_day_of(spark, holiday, as_of, cfg)
+    facts = cal.CalendarFacts(spark, holiday, as_of, cfg.lookback_months, cfg.years)
+    prev_day = facts.previous_business_day
     snapshot = queue_snapshot(spark, queue_history, code_list, app_detail, holiday, as_of, cfg.queues,
-                              cfg.lookback_months, cfg.years)
+                              cfg.lookback_months, cfg.years, facts)
     snap = snapshot.select(F.lit(True).alias("in_queue"), "loan_type_id", "product_id", "entry_day", "age")
     if prev_day is None:
         intake = snap.where(F.lit(False))
