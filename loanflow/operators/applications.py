@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow import config
-from loanflow.functions.timefn import month_label, ts_lit
+from loanflow.functions.timefn import epoch_seconds, month_label, ts_lit
 from loanflow.operators.queues import live_details, queue_visit_count
+from loanflow.operators.sequence import running_max_within
 from loanflow.sources.extracts import codes
 from loanflow.sources.schemas import K2, K3
 
@@ -233,22 +234,32 @@ def company_version_asof(app_detail: DataFrame, app_dates: DataFrame, app_party:
                          company: DataFrame) -> DataFrame:
     """Company version in force at each application's start, next to the version the application names.
 
-    The as-of search runs once per distinct (party, start time) and is joined
-    back, so repeated start rows and parties do not repeat the search.
+    The as-of search runs once per distinct (party, start time): company
+    versions and start times of a party are merged into one time-ordered
+    stream, and a running maximum of the versions seen so far answers every
+    start time at once, so no start time is paired with every version of its
+    party.  The answers are joined back, so repeated start rows and parties do
+    not repeat the search.
     """
     start = application_start(app_detail, app_dates).where(F.col("start_ts").isNotNull()).select(*K2, "start_ts")
     parties = app_party.where(F.col("party_type_id") == config.APPLICANT_PARTY_TYPE).select(
         "app_id", "party_id", F.col("company_begin_ts").alias("named_begin_ts")
     )
     pairs = start.join(parties, "app_id")
-    probes = pairs.select("party_id", "start_ts").distinct()
-    versions = company.select("party_id", F.col("begin_ts").alias("v_begin"), F.col("trade_name").alias("v_name"))
-    found = probes.join(versions, "party_id").where(F.col("v_begin") <= F.col("start_ts")).groupBy(
-        "party_id", "start_ts"
-    ).agg(F.max(F.struct("v_begin", "v_name")).alias("v"))
+    probes = pairs.select("party_id", F.col("start_ts").alias("t"), F.lit(1).alias("kind"),
+                          F.lit(None).cast("struct<v_begin:timestamp_ntz,v_name:string>").alias("v")).distinct()
+    # A version that begins at a start time is in force at it, so versions sort before starts at equal times.
+    versions = company.where(F.col("begin_ts").isNotNull()).select(
+        "party_id", F.col("begin_ts").alias("t"), F.lit(0).alias("kind"),
+        F.struct(F.col("begin_ts").alias("v_begin"), F.col("trade_name").alias("v_name")).alias("v"),
+    ).distinct()
+    day = F.floor(epoch_seconds(F.col("t")) / F.lit(86_400))
+    merged = running_max_within(probes.unionByName(versions), ["party_id"], ["t", "kind"], day, "v", "in_force")
+    found = merged.where(F.col("kind") == 1).select("party_id", F.col("t").alias("start_ts"), "in_force")
     out = pairs.join(found, ["party_id", "start_ts"], "left")
-    same = F.coalesce(F.col("v.v_begin") == F.col("named_begin_ts"), F.lit(False))
+    same = F.coalesce(F.col("in_force.v_begin") == F.col("named_begin_ts"), F.lit(False))
     return out.select(
         *K2, "party_id", "start_ts", "named_begin_ts",
-        F.col("v.v_begin").alias("asof_begin_ts"), F.col("v.v_name").alias("asof_trade_name"), same.alias("is_same"),
+        F.col("in_force.v_begin").alias("asof_begin_ts"), F.col("in_force.v_name").alias("asof_trade_name"),
+        same.alias("is_same"),
     )

@@ -99,6 +99,18 @@ def non_business_dates(spark: SparkSession, holiday: DataFrame, as_of: _dt.datet
     return weekends.unionByName(holiday_dates(holiday).select("day")).distinct()
 
 
+def _window_non_business(spark: SparkSession, holiday: DataFrame, as_of: _dt.datetime,
+                         lookback_months: int, years: int) -> DataFrame:
+    """Non-business dates inside the calendar window only.
+
+    At most one row per window day (730 or 731), whatever the holiday table
+    holds, so it is safe to broadcast.
+    """
+    first, end = calendar_bounds(as_of, lookback_months, years)
+    nbd = non_business_dates(spark, holiday, as_of, lookback_months, years)
+    return nbd.where((F.col("day") >= date_lit(first)) & (F.col("day") < date_lit(end)))
+
+
 def business_calendar(spark: SparkSession, holiday: DataFrame, as_of: _dt.datetime,
                       lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS,
                       years: int = config.CALENDAR_YEARS) -> DataFrame:
@@ -108,8 +120,9 @@ def business_calendar(spark: SparkSession, holiday: DataFrame, as_of: _dt.dateti
     offset_days``.  The previous business day is the latest business day
     strictly before the day inside the window (NULL if none).
     """
-    spine = window_spine(spark, as_of, lookback_months, years)
-    nbd = non_business_dates(spark, holiday, as_of, lookback_months, years).where(F.col("day").isNotNull())
+    first, end = calendar_bounds(as_of, lookback_months, years)
+    spine = date_spine(spark, first, end)
+    nbd = _window_non_business(spark, holiday, as_of, lookback_months, years)
     flagged = spine.join(F.broadcast(nbd.withColumn("_nb", F.lit(True))), "day", "left").select(
         "day_id", "day", "day_name", F.col("_nb").isNull().alias("is_business")
     )
@@ -133,7 +146,7 @@ def previous_business_day(spark: SparkSession, holiday: DataFrame, as_of: _dt.da
     """
     as_of_day = as_of.date()
     spine = window_spine(spark, as_of, lookback_months, years).where(F.col("day") < date_lit(as_of_day))
-    nbd = non_business_dates(spark, holiday, as_of, lookback_months, years).where(F.col("day").isNotNull())
+    nbd = _window_non_business(spark, holiday, as_of, lookback_months, years)
     business = spine.join(F.broadcast(nbd), "day", "left_anti")
     return business.agg(F.max("day").alias("previous_day")).select(
         "previous_day",
@@ -168,12 +181,16 @@ class DayCounter:
             spine = self.listed.sparkSession.range(1).select(
                 F.explode(F.sequence(date_lit(self.lo), date_lit(self.hi))).alias("day")
             )
-            marked = spine.join(F.broadcast(self.listed.withColumn("_hit", F.lit(1))), "day", "left")
-            # One row per day of a span checked below, so a single ordered partition is fine.
+            # The listed days are distinct days of [lo, hi], so the span bounds them as well as the table.
+            span = (self.hi - self.lo).days + 1
+            small = span <= MAX_BROADCAST_DAYS
+            hits = self.listed.withColumn("_hit", F.lit(1))
+            marked = spine.join(F.broadcast(hits) if small else hits, "day", "left")
+            # One row per day of the span: a single ordered partition of at most a few thousand
+            # years of days, which stays far below a task's memory even past the broadcast limit.
             running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
             table = marked.select("day", F.sum(F.coalesce("_hit", F.lit(0))).over(running).cast("int").alias("cum"))
-            span = (self.hi - self.lo).days + 1
-            self.table = F.broadcast(table) if span <= MAX_BROADCAST_DAYS else table
+            self.table = F.broadcast(table) if small else table
 
     def attach(self, df: DataFrame, day: Column, out: str) -> DataFrame:
         """Add column ``out`` = number of listed days <= ``day`` (NULL day gives NULL)."""
@@ -229,7 +246,8 @@ class CalendarFacts:
         self.previous_business_day: _dt.date | None = row["previous_day"]
         self.offset_days = (as_of.date() - self.previous_business_day).days if self.previous_business_day else None
         self.non_business = DayCounter(nbd, (row["nb_lo"], row["nb_hi"], int(row["nb_n"])))
-        window_business = window.select("day").join(F.broadcast(nbd), "day", "left_anti")
+        window_nbd = _window_non_business(spark, holiday, as_of, lookback_months, years)
+        window_business = window.select("day").join(F.broadcast(window_nbd), "day", "left_anti")
         self.business = DayCounter(window_business, (row["b_lo"], row["b_hi"], int(row["b_n"])))
 
 

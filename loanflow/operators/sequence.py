@@ -57,3 +57,30 @@ def sequence_within(
         out = out.withColumn(f"{prefix}next", F.coalesce(F.col(f"{prefix}_lead"), F.col(f"{prefix}_next_first")))
         drop += [f"{prefix}_lead", f"{prefix}_next_first"]
     return out.drop(*drop)
+
+
+def running_max_within(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = maximum of ``value`` over the rows of the key up to and including each row.
+
+    Rows are ordered by ``order``; ``bucket`` must be non-decreasing in it and
+    non-NULL.  The maximum is taken inside each (key, bucket) with a running
+    window, and the maximum of all earlier buckets of the key comes from one
+    summary row per (key, bucket), so no task sees more than one bucket of a
+    hot key.  NULL values are skipped; ``out`` is NULL while none was seen.
+    """
+    b = "_rm_bucket"
+    data = df.withColumn(b, bucket)
+    inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.withColumn("_rm_inside", F.max(value).over(inside))
+    summary = data.groupBy(*keys, b).agg(F.max(value).alias("_rm_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, b, F.max("_rm_bucket_max").over(earlier).alias("_rm_before"))
+    joined = data.join(summary, [*keys, b], "inner")
+    return joined.withColumn(out, F.greatest("_rm_inside", "_rm_before")).drop(b, "_rm_inside", "_rm_before")
