@@ -17,7 +17,7 @@ from loanflow import config
 from loanflow.config import QueueStatusConfig
 from loanflow.functions.timefn import date_lit, ts_lit
 from loanflow.operators import calendar as cal
-from loanflow.operators.intake import intake_matches
+from loanflow.operators.intake import intake_counts
 from loanflow.operators.queues import queue_snapshot
 
 REPORT_COLUMNS = (
@@ -39,22 +39,24 @@ def queue_status_report(spark: SparkSession, queue_history: DataFrame, code_list
                         cfg: QueueStatusConfig = QueueStatusConfig()) -> DataFrame:
     """The one-row report (columns ``REPORT_COLUMNS``), always exactly one row.
 
-    The snapshot rows and the previous-day intake rows are tagged and unioned
-    so that a single global aggregate computes every column: each partition
-    pre-aggregates and only one row per partition reaches the final step.
+    The snapshot rows and the previous-day intake counts (one row per loan
+    type) are tagged and unioned so that a single global aggregate computes
+    every column: each partition pre-aggregates and only one row per partition
+    reaches the final step.
     """
     facts = cal.CalendarFacts(spark, holiday, as_of, cfg.lookback_months, cfg.years)
     prev_day = facts.previous_business_day
     snapshot = queue_snapshot(spark, queue_history, code_list, app_detail, holiday, as_of, cfg.queues,
                               cfg.lookback_months, cfg.years, facts)
-    snap = snapshot.select(F.lit(True).alias("in_queue"), "loan_type_id", "product_id", "entry_day", "age")
+    snap = snapshot.select(F.lit(True).alias("in_queue"), "loan_type_id", "product_id", "entry_day", "age",
+                           F.lit(1).cast("bigint").alias("n"))
     if prev_day is None:
         intake = snap.where(F.lit(False))
     else:
-        intake = intake_matches(app_detail, app_dates, app_status, code_list, prev_day, cfg.excluded_decisions).select(
+        intake = intake_counts(app_detail, app_dates, app_status, code_list, prev_day, cfg.excluded_decisions).select(
             F.lit(False).alias("in_queue"), "loan_type_id",
             F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast(T.DateType()).alias("entry_day"),
-            F.lit(None).cast("int").alias("age"),
+            F.lit(None).cast("int").alias("age"), F.col("intake").alias("n"),
         )
     rows = snap.unionByName(intake)
     q, i = F.col("in_queue"), ~F.col("in_queue")
@@ -69,9 +71,11 @@ def queue_status_report(spark: SparkSession, queue_history: DataFrame, code_list
             F.min(F.when(q & is_t, F.col("entry_day"))).alias(f"{label}_oldest_app"),
             F.max(F.when(q & is_t, F.col("age"))).cast("int").alias(f"{label}_oldest_in_queue"),
         ]
+    # Intake rows arrive counted per loan type, so the previous-day columns add up their counts.
     aggs += [
-        F.count_if(i & (F.col("loan_type_id") == config.CONSUMER)).alias("dlc_total_apps_previous_day"),
-        F.count_if(i & (F.col("loan_type_id") == config.SMALL_BUSINESS)).alias("sblc_total_apps_previous_day"),
+        F.coalesce(F.sum(F.when(i & (F.col("loan_type_id") == t), F.col("n"))), F.lit(0)).cast("bigint").alias(name)
+        for t, name in ((config.CONSUMER, "dlc_total_apps_previous_day"),
+                        (config.SMALL_BUSINESS, "sblc_total_apps_previous_day"))
     ]
     shown = as_of + _dt.timedelta(hours=cfg.display_offset_hours)
     prev_text = prev_day.isoformat() if prev_day is not None else None
