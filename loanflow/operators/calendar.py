@@ -223,14 +223,15 @@ class CalendarFacts:
                  lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS, years: int = config.CALENDAR_YEARS):
         self.as_of = as_of
         day0 = date_lit(as_of.date())
-        window = window_spine(spark, as_of, lookback_months, years)
+        first, end = calendar_bounds(as_of, lookback_months, years)
+        # The window spine and the resolved holidays are built once; every frame below derives from them.
+        window = date_spine(spark, first, end).select("day")
+        holidays = holiday_dates(holiday).where(F.col("day").isNotNull()).select("day")
         spine = window.select("day", F.lit(True).alias("in_window"),
                               F.dayofweek("day").isin(*_SATURDAY_SUNDAY).alias("off"))
-        holidays = holiday_dates(holiday).where(F.col("day").isNotNull()).select(
-            "day", F.lit(False).alias("in_window"), F.lit(True).alias("off"))
-        days = spine.unionByName(holidays).groupBy("day").agg(F.max("in_window").alias("in_window"),
-                                                             F.max("off").alias("off"))
-        nbd = non_business_dates(spark, holiday, as_of, lookback_months, years).where(F.col("day").isNotNull())
+        days = spine.unionByName(holidays.select("day", F.lit(False).alias("in_window"), F.lit(True).alias("off"))) \
+            .groupBy("day").agg(F.max("in_window").alias("in_window"), F.max("off").alias("off"))
+        nbd = weekend_dates(window).unionByName(holidays).distinct()
         business = F.col("in_window") & ~F.col("off")
         row = days.agg(
             F.min(F.when(F.col("off"), F.col("day"))).alias("nb_lo"),
@@ -246,8 +247,9 @@ class CalendarFacts:
         self.previous_business_day: _dt.date | None = row["previous_day"]
         self.offset_days = (as_of.date() - self.previous_business_day).days if self.previous_business_day else None
         self.non_business = DayCounter(nbd, (row["nb_lo"], row["nb_hi"], int(row["nb_n"])))
-        window_nbd = _window_non_business(spark, holiday, as_of, lookback_months, years)
-        window_business = window.select("day").join(F.broadcast(window_nbd), "day", "left_anti")
+        # Non-business dates inside the window: at most one row per window day, so safe to broadcast.
+        window_nbd = nbd.where((F.col("day") >= date_lit(first)) & (F.col("day") < date_lit(end)))
+        window_business = window.join(F.broadcast(window_nbd), "day", "left_anti")
         self.business = DayCounter(window_business, (row["b_lo"], row["b_hi"], int(row["b_n"])))
 
 
