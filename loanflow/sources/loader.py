@@ -4,9 +4,12 @@ Each extract is read with its declared schema.  When a file stores a column
 with another physical type, that column is read as stored and converted with
 ``try_cast``; a value that does not convert marks its row as bad.  A NULL in a
 column the extract promises to fill also marks the row bad.  Good rows are
-written unchanged (repeats included) to ``<out>/clean/<table>``; bad rows go
-to ``<out>/quarantine`` with the table name, the first failed check and the
-row as JSON.
+written unchanged (repeats included) to ``<out>/clean/<table>.parquet``, the
+layout every job reads, so ``<out>/clean`` can be handed to the jobs as their
+base folder; bad rows go to ``<out>/quarantine`` with the table name, the
+first failed check and the row as JSON.  Large extracts are sorted within each
+written file by the columns the jobs filter on (``CLUSTER_COLUMNS``), so the
+filters the jobs push into their scans skip row groups.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.sources.extracts import extract_path
-from loanflow.sources.schemas import FILLED_COLUMNS, LOAN_TABLES, SCHEMAS
+from loanflow.sources.schemas import CLUSTER_COLUMNS, FILLED_COLUMNS, LOAN_TABLES, SCHEMAS
 
 
 def typed_with_checks(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, Column]:
@@ -50,8 +53,11 @@ def load_loan_extracts(spark: SparkSession, base: str, out: str, tables=LOAN_TAB
         typed, reason = typed_with_checks(spark, extract_path(base, name), name)
         checked = typed.withColumn("_reason", reason)
         columns = [f.name for f in SCHEMAS[name].fields]
-        clean_path = f"{out}/clean/{name}"
-        checked.where(F.col("_reason").isNull()).select(*columns).write.mode("errorifexists").parquet(clean_path)
+        clean_path = extract_path(f"{out}/clean", name)
+        clean = checked.where(F.col("_reason").isNull()).select(*columns)
+        if name in CLUSTER_COLUMNS:
+            clean = clean.sortWithinPartitions(*CLUSTER_COLUMNS[name])
+        clean.write.mode("errorifexists").parquet(clean_path)
         bad = checked.where(F.col("_reason").isNotNull()).select(
             F.lit(name.lower()).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in columns])).alias("row"),

@@ -66,6 +66,20 @@ SCHEMAS: dict[str, T.StructType] = {
 
 LOAN_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Columns the jobs filter the large extracts on.  The loader sorts each written
+# file by them (a local sort, no shuffle), so the parquet row-group statistics
+# let a pushed filter such as ``queue_id IN (...)`` or ``field_id = -38`` skip
+# most of the file.
+CLUSTER_COLUMNS: dict[str, tuple[str, ...]] = {
+    "queue_history": ("queue_id", "is_current"),
+    "custom_field": ("field_id",),
+    "app_detail": ("save_point_id", "loan_type_id"),
+    "app_status": ("save_point_id", "status_id"),
+    "document_request": ("document_id", "save_point_id"),
+    "app_party": ("party_type_id",),
+    "stipulation": ("stipulation_id",),
+}
+
 # Columns each extract promises to fill; a NULL there marks a broken row.
 FILLED_COLUMNS: dict[str, tuple[str, ...]] = {
     "app_detail": ("app_id", "app_detail_id", "save_point_id"),

@@ -1,11 +1,16 @@
-"""The validated loader quarantines rows with NULL promised columns or values of the wrong type."""
+"""The validated loader quarantines broken rows and writes clean tables the jobs can read."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
+from loanflow import jobs
 from loanflow.sources.loader import load_loan_extracts
 from tests.builders import write_tables
+from tests.conftest import data_dir
 
 
 def test_bad_rows_go_to_quarantine(spark, scratch):
@@ -21,7 +26,22 @@ def test_bad_rows_go_to_quarantine(spark, scratch):
     stats = {r.table_name: r for r in load_loan_extracts(spark, base, f"{scratch}/out").collect()}
     assert (stats["holiday"].rows_read, stats["holiday"].rows_written, stats["holiday"].rows_quarantined) == (2, 1, 1)
     assert (stats["app_dates"].rows_read, stats["app_dates"].rows_written, stats["app_dates"].rows_quarantined) == (2, 1, 1)
-    clean = spark.read.parquet(f"{scratch}/out/clean/app_dates").collect()
+    clean = spark.read.parquet(f"{scratch}/out/clean/app_dates.parquet").collect()
     assert [r.app_id for r in clean] == [7]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect())
     assert reasons == ["null:holiday_name", "type:app_id"]
+
+
+def test_clean_tables_serve_the_reports(spark, scratch):
+    base = data_dir("sf0.001")
+    stats = load_loan_extracts(spark, base, f"{scratch}/out").collect()
+    assert all(r.rows_quarantined == 0 for r in stats)
+    raw = jobs.queue_status_report(spark, base, output_path=f"{scratch}/raw").collect()
+    clean = jobs.queue_status_report(spark, f"{scratch}/out/clean", output_path=f"{scratch}/clean").collect()
+    assert raw == clean
+    # Each written file of a clustered extract is sorted by its filter columns.
+    parts = glob.glob(f"{scratch}/out/clean/custom_field.parquet/*.parquet")
+    assert parts
+    for part in parts:
+        ids = pq.read_table(part, columns=["field_id"]).column("field_id").to_pylist()
+        assert ids == sorted(ids)
