@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanflow import config
+from loanflow import config, session
 from loanflow.config import QueueStatusConfig
 from loanflow.functions.timefn import date_lit, ts_lit
 from loanflow.operators import calendar as cal
@@ -118,6 +118,15 @@ def queue_status_history(spark: SparkSession, extracts, history_path: str, first
     day = first
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     t = tables_for(extracts)
+    todo = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    if any(d not in done for d in todo):
+        # Current-queue flags do not depend on the report day, so the monitored current visits are cut
+        # from the visit table once and kept in the shared checkpoint folder; each day's report reads
+        # that small set instead of scanning every visit again.
+        session.ensure_checkpoint_dir(spark)
+        t["queue_history"] = t["queue_history"].where(
+            (F.col("is_current") == 1) & F.col("queue_id").isin(*cfg.queues)
+        ).checkpoint()
     while day <= last:
         if day not in done:
             as_of = _dt.datetime.combine(day, clock)
