@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.timefn import ts_lit
@@ -116,17 +116,12 @@ def field_fill_rates(app_detail: DataFrame, custom_field: DataFrame) -> DataFram
         .select(*K2, "field_id").distinct().join(details, list(K2), "left_semi") \
         .groupBy("field_id").agg(F.count(F.lit(1)).alias("_f"))
     per_field = custom_field.select("field_id").distinct().join(filled, "field_id", "left").select(
-        "field_id", F.coalesce(F.col("_f"), F.lit(0)).cast("bigint").alias("filled_details"),
-        F.lit(None).cast("bigint").alias("_d"),
+        "field_id", F.coalesce(F.col("_f"), F.lit(0)).cast("bigint").alias("filled_details")
     )
-    denominator = details.agg(F.count(F.lit(1)).cast("bigint").alias("_d")).select(
-        F.lit(None).cast("bigint").alias("field_id"), F.lit(None).cast("bigint").alias("filled_details"), "_d"
-    )
-    # One row per field id plus the denominator row: a tiny frame, so one window partition spreads the total.
-    every = Window.partitionBy()
-    rows = per_field.unionByName(denominator).withColumn("_total", F.max("_d").over(every)).where(F.col("_d").isNull())
-    rate = F.when(F.col("_total") > 0, F.col("filled_details") / F.col("_total")).cast("double")
-    return rows.select("field_id", "filled_details", rate.alias("fill_rate"))
+    # The denominator is one number: an uncorrelated scalar subquery, computed once and inlined.
+    total = details.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    rate = F.when(total > 0, F.col("filled_details") / total).cast("double")
+    return per_field.select("field_id", "filled_details", rate.alias("fill_rate"))
 
 
 def holiday_resolution_audit(holiday: DataFrame) -> DataFrame:
