@@ -93,7 +93,8 @@ def tables_for(extracts) -> dict:
 def write_report(report: DataFrame, output_path: str) -> DataFrame:
     """Store a report as a parquet table at a new path and return the stored rows."""
     report.write.mode("errorifexists").parquet(output_path)
-    return report.sparkSession.read.parquet(output_path)
+    # The schema is known, so the read-back needs no footer inference.
+    return report.sparkSession.read.schema(report.schema).parquet(output_path)
 
 
 def queue_status_history(spark: SparkSession, extracts, history_path: str, first: _dt.date, last: _dt.date,
