@@ -1,14 +1,17 @@
-"""Linking applications that share parties into connected groups.
+"""Connected groups of a graph, and the applications that share parties.
 
 Applications and parties form a bipartite graph.  Instead of linking every
-pair of applications of a party (quadratic for a party on many
-applications), each application is linked to the smallest application of each
-of its parties, which keeps the same components with one edge per
-(application, party).  Components are then found by minimum-label propagation
-with pointer jumping: each round every node takes the smallest label among
-itself and its neighbours, then the label of its label.  Rounds run until no
-label changes; each round's labels are checkpointed to the shared checkpoint
-folder so the lineage stays short and a lost executor recomputes one round.
+pair of applications of a party (quadratic for a party on many applications),
+each application is linked to the smallest application of each of its parties,
+which keeps the same components with one edge per (application, party).
+
+Components are found by alternating two rewrites of the edge list.  The large
+star links every larger neighbour of a node to the smallest node around it; the
+small star does the same with the smaller neighbours.  Both keep the components,
+never add edges, and shorten chains geometrically, so the number of rounds grows
+with the logarithm of the longest chain.  Minima are partially aggregated and
+joined back, so a node with very many neighbours is not gathered in one task.
+Every round is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -18,43 +21,50 @@ from pyspark.sql import functions as F
 
 from loanflow import config, session
 
-MAX_ROUNDS = 64
-
 
 def party_star_edges(app_party: DataFrame, excluded_types=config.STAFF_PARTY_TYPES) -> DataFrame:
-    """Undirected edges ``src, dst`` linking each app to the smallest app of every shared non-staff party."""
+    """Edges ``src, dst`` linking each app to the smallest app of every shared non-staff party."""
     links = app_party.where(~F.col("party_type_id").isin(*excluded_types)).select("app_id", "party_id").distinct()
     hub = links.groupBy("party_id").agg(F.min("app_id").alias("hub"))
-    star = links.join(hub, "party_id").where(F.col("app_id") != F.col("hub")).select(
+    return links.join(hub, "party_id").where(F.col("app_id") != F.col("hub")).select(
         F.col("app_id").alias("src"), F.col("hub").alias("dst")
-    )
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    ).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("low", "src"))
+    return both.where(F.col("dst") > F.col("src")).join(low, "src").select(
+        F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(low, "src").where(F.col("dst") != F.col("low")).select(
+        F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.withColumnRenamed("low", "dst")).distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``edges`` (``src, dst``) but the smallest of its component, its label."""
+    session.ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    state = None
+    while True:
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == state:
+            return edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+        state, edges = now, _small_star(_large_star(edges)).checkpoint()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label`` where label is the smallest node of the node's component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` in both directions.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` in either or both directions.
     """
-    spark = nodes.sparkSession
-    session.ensure_checkpoint_dir(spark)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return nodes.select("node").distinct().join(component_stars(edges), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def related_application_groups(app_party: DataFrame) -> DataFrame:

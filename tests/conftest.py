@@ -17,6 +17,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     builder = (
@@ -27,10 +28,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if "spark.checkpoint.dir" not in dict(SparkConf().getAll()):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loanflow-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loanflow-ckpt-"))
     yield session
 
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from loanflow import jobs
+from loanflow.operators import graph
 from tests.builders import write_tables
 from tests.conftest import data_dir
 
@@ -53,3 +54,10 @@ def test_chain_and_staff_links(spark):
     base = write_tables(spark, {"app_party": rows})
     got = {r.app_id: (r.group_id, r.group_size) for r in jobs.related_application_groups(spark, base).collect()}
     assert got == {1: (1, 1), 2: (2, 4), 3: (2, 4), 4: (2, 4), 5: (2, 4), 9: (9, 1)}
+
+
+def test_long_chain_is_one_group(spark):
+    links = [(1, 1001), *((i, i - 1) for i in range(1001, 2, -1))]
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    got = graph.connected_components(spark.range(1, 1003).withColumnRenamed("id", "node"), edges).collect()
+    assert {r.node: r.label for r in got} == {1002: 1002, **dict.fromkeys(range(1, 1002), 1)}
