@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.llm import jaccard_join
+from loanflow.llm import jaccard_join, line_dedup, mixing
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +14,13 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of word shingles and near-duplicate group."""
     return jaccard_join.near_duplicates(_documents(spark, folder))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without line runs that repeat an earlier passage."""
+    return line_dedup.drop_repeated_lines(_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix takes from each document, with its source's size and target."""
+    return mixing.mix_copies(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
