@@ -54,9 +54,13 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the UTF-8 texts ``data[offsets[i]:offsets[i + 1]]``, and each text's first word's index."""
-    solid = ~_IS_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the UTF-8 texts ``data[offsets[i]:offsets[i + 1]]``, and each text's first word's index.
+
+    ``letters`` has a number for every byte; bytes at 0 separate words and bytes of one number count as equal.
+    """
+    values = letters[data]
+    solid = values != 0
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -66,7 +70,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(at):
         return np.zeros(0, np.uint64), first
     _Powers.reach(len(data))
-    words = np.add.reduceat(_LETTER[data] * _Powers.up[: len(data)], at) * _Powers.down[at]
+    words = np.add.reduceat(values * _Powers.up[: len(data)], at) * _Powers.down[at]
     return mix(words), first
 
 
