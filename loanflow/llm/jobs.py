@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.llm import jaccard_join, line_dedup, mixing
+from loanflow.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +24,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document, with its source's size and target."""
     return mixing.mix_copies(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's calibrated toxicity, learned from four fifths of the labelled ones."""
+    return toxicity.score_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE tokens, and the digest of what they decode to."""
+    return bpe.encode_documents(_documents(spark, folder), bpe.default_ranks())
