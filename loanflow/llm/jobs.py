@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
+from loanflow.llm import bpe, jaccard_join, line_dedup, mixing, sharding, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE tokens, and the digest of what they decode to."""
     return bpe.encode_documents(_documents(spark, folder), bpe.default_ranks())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and its place there."""
+    return sharding.assign_shards(_documents(spark, folder))
