@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow import session
@@ -77,26 +77,35 @@ def common_bins(docs: DataFrame) -> np.ndarray:
     return np.where(totals > usual + 6 * np.sqrt(usual + 1), np.minimum(255, 4 * np.log2(totals + 1)), 0).astype(np.uint8)
 
 
-def _profiler(classes):
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+def _set_id(shingles: np.ndarray) -> int:
+    return int((mix(shingles + np.uint64(len(shingles))).sum() if len(shingles) else np.uint64(0)).astype(np.int64))
+
+
+def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        named = [(_set_id(s), len(s)) for s in shingle_sets(batch["text"])]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array([x for x, _ in named], pa.int64()),
+                               "n_shingles": pa.array([n for _, n in named], pa.int64())})
+
+
+def _rare_shingles(classes):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies in this partition offer their shingles once
         for batch in batches:
-            names, sizes, rare, known = [], [], [], []
+            names, rare = [], []
             for s in shingle_sets(batch["text"]):
-                n = len(s)
-                name = int((mix(s + np.uint64(n)).sum() if n else np.uint64(0)).astype(np.int64))
-                known.append(not n or name in seen)
-                if not known[-1]:
+                name, n = _set_id(s), len(s)
+                if n and name not in seen:
                     seen.add(name)
                     rank = classes.value[_bins(s)]
                     s = s[np.argsort(rank, kind="stable")] if rank.any() else s
-                names.append(name)
-                sizes.append(n)
-                rare.append(s[: 0 if known[-1] else n // 5 + n // 20 + 1])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array(names, pa.int64()),
-                                   "n_shingles": pa.array(sizes, pa.int64()), "rare": list_column(rare, pa.int64())})
+                    rare.append(s[: n // 5 + n // 10 + 1])
+                    names.append(name)
+            if names:
+                yield pa.record_batch({"set_id": pa.array(np.repeat(names, [len(x) for x in rare]), pa.int64()),
+                                       "shingle": pa.array(np.concatenate(rare).view(np.int64))})
 
-    return profile
+    return read
 
 
 def _set_reader(wanted):
@@ -112,23 +121,29 @@ def _set_reader(wanted):
 
 
 def region_links(docs: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Links of one region as a pivot and the documents similar to it.
+    """The groups of one region, as pairs of a document and others of its group.
 
-    ``shingles`` holds the members' sets one after the other.  Every linked pair
-    of the region is joined by a path of the links returned.
+    ``shingles`` holds the members' sets one after the other.  Two members are
+    joined by the pairs returned exactly if a path of links inside the region
+    joins them; there are fewer pairs than members.
     """
     _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = np.add.reduceat(counts[codes] > 1, np.cumsum(sizes) - sizes, dtype=np.int64)
     keep = 100 * shared >= SIMILAR_PERCENT * sizes
+    group = docs.copy()  # smallest document known to be in the same group
     while keep.sum() > 1:
-        codes, docs, sizes = codes[np.repeat(keep, sizes)], docs[keep], sizes[keep]
+        codes, group, sizes = codes[np.repeat(keep, sizes)], group[keep], sizes[keep]
+        if (group == group[0]).all():
+            return
         pivot = np.zeros(len(counts), bool)
         pivot[codes[: sizes[0]]] = True
         common = np.add.reduceat(pivot[codes], np.cumsum(sizes) - sizes, dtype=np.int64)
         union = sizes + sizes[0] - common
         near = 100 * common >= SIMILAR_PERCENT * union
-        if near.sum() > 1:
-            yield int(docs[0]), docs[near][1:]
+        met = np.unique(group[near])
+        if len(met) > 1:
+            yield int(met[0]), met[1:]
+            group[np.isin(group, met)] = met[0]
         if near.all():
             return
         distance = 1 - common / union
@@ -147,14 +162,19 @@ def _join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                    "dst": pa.array(np.repeat([p for p, _ in found], [len(x) for _, x in found]), pa.int64())})
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """``region, doc_id, n_shingles``: one document per distinct set, in every region where it may have links."""
-    rare = profiles.where(F.size("rare") > 0).select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
-    ends = rare.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other")).where("pivot < other")
-    shared = rare.join(ends, "shingle").groupBy("set_id", "n_shingles").agg(
+def _candidates(rare: DataFrame, named: DataFrame) -> DataFrame:
+    """``region, doc_id, n_shingles``: one document per distinct set, in every region where it may have links.
+
+    A set of n shingles lacks at most n / 5 of those of a similar set, so of its
+    n / 5 + n / 10 + 1 rarest it shares at least 8 % of n, rounded down, and one more.
+    """
+    holders = Window.partitionBy("shingle")
+    shared = rare.select("set_id", F.min("set_id").over(holders).alias("pivot"), F.max("set_id").over(holders).alias("other"))
+    shared = shared.where("pivot < other").groupBy("set_id").agg(
         F.count(F.lit(1)).alias("shared"), F.collect_set("pivot").alias("pivots"))
-    first = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    return shared.where("shared > floor(n_shingles / 25)").join(first, "set_id").select(
+    first = named.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"))
+    return shared.join(first, "set_id").where("shared > floor(n_shingles * 2 / 25)").select(
         F.explode("pivots").alias("region"), "doc_id", "n_shingles")
 
 
@@ -196,11 +216,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     folder = session.run_dir(spark, "near_duplicates")
     classes = spark.sparkContext.broadcast(common_bins(docs))
-    docs.mapInArrow(_profiler(classes), "doc_id bigint, set_id bigint, n_shingles bigint, rare array<bigint>").write.parquet(
-        f"{folder}/profiles")
-    profiles = spark.read.parquet(f"{folder}/profiles")
+    docs.mapInArrow(_name_sets, "doc_id bigint, set_id bigint, n_shingles bigint").write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
 
-    members = _candidates(profiles).checkpoint()
+    rare = docs.select("text").mapInArrow(_rare_shingles(classes), "set_id bigint, shingle bigint")
+    members = _candidates(rare, named).checkpoint()
     wanted = np.zeros(1 << BIN_BITS, bool)
     places = members.select(F.pmod("doc_id", F.lit(1 << BIN_BITS)).cast("int").alias("place")).distinct()
     wanted[places.toArrow()["place"].to_numpy()] = True  # at most one row for each bin
@@ -214,10 +234,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for more in links:
         found = found.unionByName(more)
     stars = component_stars(found)
-    first = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    named = first.join(stars, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
-    return profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(
-        named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    first = named.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    groups = first.join(stars, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
+    return named.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("set_id"))).join(groups, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
