@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanflow.llm import bpe, jaccard_join, line_dedup, mixing, sharding, toxicity
+from loanflow.llm import bpe, fingerprints, jaccard_join, line_dedup, mixing, sharding, toxicity, vector_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +40,13 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and its place there."""
     return sharding.assign_shards(_documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how like it those of its edited text and of the next document are."""
+    return fingerprints.fingerprint_documents(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    return vector_search.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)

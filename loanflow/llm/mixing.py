@@ -75,3 +75,11 @@ def mix_copies(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, seed: int
     drawn = (ahead + F.col("size") / 2 < F.col("missing")).cast("bigint")
     return docs.withColumn("copies", F.col("whole") + drawn).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix_copies`` takes them, with all columns; rows without doc_id stay once."""
+    copies = mix_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("mix_copies")).cast("int")
+    return docs.join(copies, "doc_id", "left").withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*columns)
