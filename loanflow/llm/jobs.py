@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm import bpe, fingerprints, jaccard_join, line_dedup, mixing, sharding, toxicity, vector_search
+from loanflow.llm import (
+    bpe,
+    fingerprints,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    mixing,
+    sharding,
+    token_files,
+    toxicity,
+    vector_search,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +63,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return vector_search.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's word pairs are in the other documents."""
+    return language_model.backoff_scores(_documents(spark, folder))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of each document's token ids, as read back from compressed files."""
+    return token_files.stored_documents(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
