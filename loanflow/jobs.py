@@ -301,12 +301,22 @@ def ownership_review_publish(spark: SparkSession, base: str, run_date: _dt.date
 
 
 def queue_status_history(spark: SparkSession, base: str, first: _dt.date | None = None, last: _dt.date | None = None,
-                         clock: _dt.time = _dt.time(14, 0, 0), history_path: str | None = None) -> DataFrame:
+                         clock: _dt.time = _dt.time(14, 0, 0), history_path: str | None = None, resume: bool = False) -> DataFrame:
     """Daily queue status rows for ``[first, last]`` in a resumable history table (default: the week to the as_of day)."""
     last = last or AS_OF.date()
     first = first or last - _dt.timedelta(days=6)
     path = history_path or session.run_dir(spark, "queue_status_history")
-    return qsr.queue_status_history(spark, _x(spark, base), path, first, last, clock)
+    return qsr.queue_status_history(spark, _x(spark, base), path, first, last, clock, resume=resume)
+
+
+def note_history(spark: SparkSession, base: str, offset: int = 0, count: int = 1) -> DataFrame:
+    """Notes per application counted from the newest (default: the newest one)."""
+    return apps.note_history(spark.read.parquet(f"{base}/app_note.parquet"), offset, count)
+
+
+def latest_note(spark: SparkSession, base: str) -> DataFrame:
+    """Newest note per application."""
+    return apps.latest_note(spark.read.parquet(f"{base}/app_note.parquet"))
 
 
 # --- audits -------------------------------------------------------------------------------------------------

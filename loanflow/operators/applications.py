@@ -219,15 +219,22 @@ def review_population(app_detail: DataFrame, app_dates: DataFrame, queue_history
     )
 
 
-def latest_note(notes: DataFrame, key: str = "app_id", ts: str = "last_update_ts", text: str = "note_entry") -> DataFrame:
-    """Newest note per key, exactly one row each; ties broken by the note text.
+def note_history(notes: DataFrame, offset: int = 0, count: int = 1) -> DataFrame:
+    """``count`` notes per application after the ``offset`` newest ones, with their ``position`` from 1.
 
-    A NULL time sorts after every real time, so a key whose notes all lack a
-    time still gets one row.  The rank filter runs as a group limit before the
-    shuffle, so a key with many notes sends one row per partition.
+    Notes without a time come last; equal times are ordered by text, largest
+    first, NULL last.  The rank filter runs as a group limit before the shuffle,
+    so an application with many notes sends few rows from each partition.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), F.col(text).asc_nulls_last())
-    return notes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(key, ts, text)
+    w = Window.partitionBy("app_id").orderBy(F.col("last_update_ts").desc_nulls_last(), F.col("note_entry").desc_nulls_last())
+    ranked = notes.withColumn("position", F.row_number().over(w)).where(F.col("position") <= offset + count)
+    return ranked.where(F.col("position") > offset).select(
+        "app_id", F.col("position").cast("bigint").alias("position"), "last_update_ts", "note_entry")
+
+
+def latest_note(notes: DataFrame) -> DataFrame:
+    """Newest note per application, exactly one row each."""
+    return note_history(notes).drop("position")
 
 
 def company_version_asof(app_detail: DataFrame, app_dates: DataFrame, app_party: DataFrame,

@@ -91,11 +91,11 @@ def publish_review(spark: SparkSession, t: dict, output_path: str, run_date: _dt
                    cfg: OwnershipReviewConfig = OwnershipReviewConfig()) -> DataFrame:
     """Write the list under ``run_date=<day>`` of ``output_path``, replacing only that partition.
 
-    Dynamic partition overwrite leaves the snapshots of other run dates in
-    place.  Returns the rows of the written partition.
+    The partition's own folder is overwritten, so an empty list replaces an
+    earlier one too and other run dates stay.  Returns the rows as written.
     """
-    rows = ownership_review_report(t, cfg).select(date_lit(run_date).alias("run_date"), *REPORT_COLUMNS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("run_date").parquet(output_path)
-    written = spark.read.parquet(output_path).where(F.col("run_date") == date_lit(run_date))
-    return written.select("run_date", *REPORT_COLUMNS)
+    rows = ownership_review_report(t, cfg).select(*REPORT_COLUMNS)
+    folder = f"{output_path.rstrip('/')}/run_date={run_date.isoformat()}"
+    rows.write.mode("overwrite").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return written.select(date_lit(run_date).alias("run_date"), *REPORT_COLUMNS)

@@ -99,25 +99,26 @@ def write_report(report: DataFrame, output_path: str) -> DataFrame:
 
 def queue_status_history(spark: SparkSession, extracts, history_path: str, first: _dt.date, last: _dt.date,
                          clock: _dt.time = _dt.time(14, 0, 0),
-                         cfg: QueueStatusConfig = QueueStatusConfig(), resume: bool = True) -> DataFrame:
+                         cfg: QueueStatusConfig = QueueStatusConfig(), resume: bool = False) -> DataFrame:
     """Queue status report for every day of ``[first, last]``, kept in a table partitioned by day.
 
     Each day's row is written into its own ``report_day`` partition with
     dynamic partition overwrite, so re-running a day replaces only that day
-    and days outside the range are untouched.  With ``resume`` the days already
-    present are skipped, so a stopped run continues where it left off.
+    and days outside the range are untouched.  ``resume`` continues a stopped
+    run: days of the range that are already present are kept as they are, so it
+    is for the same clock, settings and extracts only.
     Returns the history rows of the range.
     """
     done: set[_dt.date] = set()
     if resume:
         try:
-            existing = spark.read.parquet(history_path).select("report_day").distinct()
+            existing = spark.read.parquet(history_path).select("report_day").where(
+                F.col("report_day").between(date_lit(first), date_lit(last))).distinct()
             done = {r["report_day"] for r in existing.collect()}
         except Exception as exc:  # no history table yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
     day = first
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     t = tables_for(extracts)
     todo = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     if any(d not in done for d in todo):
@@ -133,8 +134,8 @@ def queue_status_history(spark: SparkSession, extracts, history_path: str, first
             as_of = _dt.datetime.combine(day, clock)
             row = queue_status_report(spark, t["queue_history"], t["code_list"], t["app_detail"], t["app_dates"],
                                       t["app_status"], t["holiday"], as_of, cfg)
-            row.select(date_lit(day).alias("report_day"), *REPORT_COLUMNS).write.mode("overwrite").partitionBy(
-                "report_day").parquet(history_path)
+            row.select(date_lit(day).alias("report_day"), *REPORT_COLUMNS).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("report_day").parquet(history_path)
         day += _dt.timedelta(days=1)
     hist = spark.read.parquet(history_path)
     return hist.where(F.col("report_day").between(date_lit(first), date_lit(last))).select("report_day", *REPORT_COLUMNS)
