@@ -28,7 +28,7 @@ from loanflow.llm.arrow import list_column
 # How the texts behind the rank files were cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_AT_ONCE = 50_000
-KNOWN_PIECES = 250_000  # encoded pieces that a task remembers
+KNOWN_PIECES = 600_000  # encoded pieces that a task remembers
 CHUNK_CHARS = 2_000_000
 
 # A token row knows its right neighbour.  Each round finds every piece's lowest rank and leftmost place among the
@@ -50,7 +50,7 @@ WITH RECURSIVE step AS (
         ) b JOIN step n ON n.place = b.gone
     ) p ON p.piece = s.piece AND s.place <> p.gone
 )
-SELECT piece, list(token ORDER BY place) AS ids, string_agg(hex, '' ORDER BY place) AS decoded
+SELECT piece, list(token ORDER BY place) AS ids, string_agg(token, ',' ORDER BY place) AS text, string_agg(hex, '' ORDER BY place) AS decoded
 FROM step JOIN (SELECT piece, max(round) AS round FROM step GROUP BY piece) USING (piece, round) JOIN vocabulary USING (token)
 GROUP BY piece
 """
@@ -82,11 +82,11 @@ class Encoder:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def learn(self, pieces: list[str]) -> None:
-        """Add ``ids, ids as text, decoded bytes`` of new pieces to ``known``."""
+        """Add ``ids, number of ids, ids as text, decoded bytes`` of new pieces to ``known``."""
         texts = [p.encode() for p in pieces]
         for i, t in enumerate(texts):
             if t in self.ranks:  # a piece that is a token isn't put together from its parts
-                self.known[pieces[i]] = (np.array([self.ranks[t]], np.int32), str(self.ranks[t]), t)
+                self.known[pieces[i]] = ([self.ranks[t]], 1, str(self.ranks[t]), t)
         left = [i for i, t in enumerate(texts) if t not in self.ranks]
         for a in range(0, len(left), PIECES_AT_ONCE):
             part = left[a : a + PIECES_AT_ONCE]
@@ -97,11 +97,11 @@ class Encoder:
             self.db.register("bytes", pa.table({
                 "piece": np.repeat(np.array(part, np.int32), sizes), "place": places, "token": tokens,
                 "next_place": pa.array(places + 1, mask=last), "next_token": pa.array(np.roll(tokens, -1), mask=last)}))
-            for i, ids, decoded in self.db.execute(ENCODE).fetchall():
-                self.known[pieces[i]] = (np.array(ids, np.int32), ",".join(map(str, ids)), bytes.fromhex(decoded))
+            for i, ids, text, decoded in self.db.execute(ENCODE).fetchall():
+                self.known[pieces[i]] = (ids, len(ids), text, bytes.fromhex(decoded))
             self.db.unregister("bytes")
 
-    def encode(self, texts: list[str]) -> Iterator[list[tuple[np.ndarray, str, bytes]]]:
+    def encode(self, texts: list[str]) -> Iterator[list[tuple[list[int], int, str, bytes]]]:
         """The encoded pieces of every text."""
         cut = regex.compile(SPLIT_PATTERN)
         a = 0
@@ -138,11 +138,12 @@ def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = False) -
                 part = batch.slice(a, 1000)
                 counts, hashes, decoded, ids = [], [], [], []
                 for pieces in encoder.encode(part["text"].fill_null("").to_pylist()):
-                    counts.append(sum([len(x) for x, _, _ in pieces]))
-                    hashes.append(hashlib.sha256(",".join([x for _, x, _ in pieces]).encode()).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join([x for _, _, x in pieces])).hexdigest())
+                    tokens, sizes, texts, originals = zip(*pieces) if pieces else ((),) * 4
+                    counts.append(sum(sizes))
+                    hashes.append(hashlib.sha256(",".join(texts).encode()).hexdigest())
+                    decoded.append(hashlib.sha256(b"".join(originals)).hexdigest())
                     if with_ids:
-                        ids.append(np.concatenate([np.zeros(0, np.int32), *(x for x, _, _ in pieces)]))
+                        ids.append(np.fromiter(chain.from_iterable(tokens), np.int32, counts[-1]))
                 columns = {"doc_id": part["doc_id"], "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(hashes),
                            "decoded_sha256": pa.array(decoded)}
                 yield pa.record_batch(columns | ({"ids": list_column(ids, pa.int32())} if with_ids else {}))
