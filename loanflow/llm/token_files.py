@@ -31,6 +31,7 @@ STRIDE = 512
 BLOCK_IDS = 1_000_000
 KNOWN_WORDS = 500_000  # encoded words that a task remembers
 DOCS_AT_ONCE = 500
+WORDS_AT_ONCE = 1000
 
 
 class Words:
@@ -39,13 +40,25 @@ class Words:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.mark, self.mark_text = max(special.items(), default=(None, ""))
 
     def learn(self, words) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(set(words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, np.uint32).tobytes() for x in encoded)))
+        # One call takes many words with a special token between them, which no word contains; the rest go singly.
+        plain = [w for w in new if self.mark_text and self.mark_text not in w]
+        for a in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[a : a + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode(self.mark_text.join([*part, ""]), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(ids == self.mark)
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist(), strict=True):
+                self.known[word] = data[4 * begin : 4 * end]
+                begin = end + 1
+        for word in set(new).difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
 
 def split(text: str) -> list[str]:
