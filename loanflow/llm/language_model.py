@@ -2,8 +2,13 @@
 
 Stupid backoff: a word after another scores the share of the pair among the
 first word's occurrences; if no other document has the pair, 0.4 times the
-word's share of the corpus.  Counts of words and pairs are tables partitioned by
-their hashes; every document's pairs are joined with them and summed.
+word's share of the corpus.
+
+Texts are stored in chunks of many documents.  Each chunk sends its distinct
+pairs and words, with their counts, to the parts of a count table, which are
+ranges of their hashes.  The parts add up the counts and return the totals to the
+chunks, where every document's pairs are scored and summed.  However often a pair
+occurs, a chunk sends it once, so no part is larger than others.
 """
 
 from __future__ import annotations
@@ -12,46 +17,133 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow import session
-from loanflow.llm.shingles import text_chunks, word_hashes
+from loanflow.llm.arrow import list_column
+from loanflow.llm.shingles import mix, text_chunks, word_hashes
 
 BACKOFF = 0.4
+CHUNK_WORDS = 3_000_000  # a longer document has a chunk of its own
+PART_PAIRS = 1_000_000  # pairs of the corpus for each part of the count table
+
+CHUNK = "chunk bigint, pairs bigint, doc_ids array<bigint>, sizes array<bigint>, vocabulary binary, words binary"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones and so on: the high bytes of small numbers compress to nothing."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as places of their words in the chunk's vocabulary."""
+    task, made = TaskContext.get().partitionId(), 0
+    ids, sizes, words, held = [], [], [], 0
+
+    def close() -> pa.RecordBatch:
+        vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
+        count = np.concatenate(sizes)
+        return pa.record_batch({
+            "chunk": pa.array([(task << 32) + made]), "pairs": pa.array([int(np.maximum(count - 1, 0).sum())]),
+            "doc_ids": pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())), "sizes": list_column([count], pa.int64()),
+            "vocabulary": pa.array([vocabulary.tobytes()]), "words": pa.array([_pack(places.astype(np.uint32))])})
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["doc_id"]
         for row, data, offsets in text_chunks(batch["text"]):
-            words, first = word_hashes(data, offsets)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            inside = text[1:] == text[:-1]
-            pairs = np.column_stack([text[1:][inside], words[:-1][inside].view(np.int64), words[1:][inside].view(np.int64)])
-            pairs = pairs[np.lexsort(pairs.T)]
-            new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(1))) if len(pairs) else np.zeros(0, np.int64)
-            yield pa.record_batch({"doc_id": ids.take(pa.array(row + pairs[new, 0])), "first": pa.array(pairs[new, 1].copy()),
-                                   "second": pa.array(pairs[new, 2].copy()), "times": pa.array(np.diff(np.append(new, len(pairs))))})
+            found, first = word_hashes(data, offsets)
+            if held and held + len(found) > CHUNK_WORDS:
+                yield close()
+                ids, sizes, words, held, made = [], [], [], 0, made + 1
+            ids.append(batch["doc_id"].slice(row, len(first) - 1))
+            sizes.append(np.diff(first).astype(np.int64))
+            words.append(found)
+            held += len(found)
+    if ids:
+        yield close()
+
+
+class Grams:
+    """A chunk's word pairs, and what it asks of the count table: distinct pairs, then each word as first and as second."""
+
+    def __init__(self, sizes: np.ndarray, vocabulary: bytes, words: bytes):
+        known, places = np.frombuffer(vocabulary, np.uint64), _unpack(words, np.uint32)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        inside = text[1:] == text[:-1]
+        self.text, self.first, self.second = text[1:][inside], places[:-1][inside], places[1:][inside]
+        pairs, self.pair, times = np.unique(mix(mix(known)[self.first] + known[self.second]), return_inverse=True, return_counts=True)
+        self.distinct, self.known = len(pairs), len(known)
+        hashes = np.concatenate([pairs, mix(known + np.uint64(1)), mix(known + np.uint64(2))])
+        counts = np.concatenate([times, *(np.bincount(x, minlength=len(known)) for x in (self.first, self.second))])
+        self.order = np.argsort(hashes)
+        self.hashes, self.counts = hashes[self.order], counts[self.order].astype(np.int64)
+
+    def scores(self, totals: np.ndarray, corpus_pairs: int) -> np.ndarray:
+        """Every pair's score, from the totals of ``hashes``."""
+        total = np.empty_like(totals)
+        total[self.order] = totals
+        pair, first, second = np.split(total, [self.distinct, self.distinct + self.known])
+        _, place, times = np.unique(self.text * self.distinct + self.pair, return_inverse=True, return_counts=True)
+        others = pair[self.pair] - times[place]
+        return np.where(others > 0, others / first[self.first], BACKOFF * second[self.second] / corpus_pairs)
+
+
+def _grams(table: pa.Table | pa.RecordBatch, row: int) -> Grams:
+    return Grams(table["sizes"][row].values.to_numpy(), table["vocabulary"][row].as_py(), table["words"][row].as_py())
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Add up the counts of one part of the count table and answer every chunk in the order of its hashes."""
+    hashes = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["hashes"].to_pylist()]
+    counts = np.concatenate([_unpack(x, np.int64) for x in table["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    total = np.zeros(place.max() + 1, np.int64)
+    np.add.at(total, place, counts)
+    answers = np.split(total[place], np.cumsum([len(x) for x in hashes])[:-1])
+    return pa.table({"chunk": table["chunk"], "part": table["part"], "totals": pa.array([_pack(x) for x in answers], pa.binary())})
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
     """``doc_id, pairs, score`` for every row of ``docs``: word pairs and the mean logarithm of their scores.
 
-    The document's own pairs don't count as known.  Texts of fewer than two words
-    have no pairs and a null score.  Rows with the same doc_id count as one
-    document and have the same score; rows without doc_id have no pairs.
+    The document's own pairs don't count as known.  Texts of fewer than two words,
+    null ones included, have no pairs and a null score.  Every row is a document of
+    its own, also rows without doc_id or with the same one.  Other columns are ignored.
     """
-    folder = session.run_dir(docs.sparkSession, "language_model")
-    docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        _pairs, "doc_id bigint, first bigint, second bigint, times bigint").write.parquet(f"{folder}/pairs")
-    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
-    known = pairs.groupBy("first", "second").agg(F.sum("times").alias("together"))
-    before = known.groupBy("first").agg(F.sum("together").alias("first_times"))
-    after = known.groupBy("second").agg(F.sum("together").alias("second_times"))
-    total = before.agg(F.sum("first_times")).first()[0] or 1
-    others = F.col("together") - F.col("times")
-    score = F.when(others > 0, others / F.col("first_times")).otherwise(BACKOFF * F.col("second_times") / total)
-    scored = pairs.join(known.join(before, "first").join(after, "second"), ["first", "second"])
-    sums = scored.groupBy("doc_id").agg(F.sum("times").alias("pairs"), (F.sum(F.col("times") * F.log(score)) / F.sum("times")).alias("score"))
-    return docs.select("doc_id").join(sums, "doc_id", "left").select("doc_id", F.coalesce("pairs", F.lit(0)).alias("pairs"), "score")
+    spark = docs.sparkSession
+    folder = session.run_dir(spark, "language_model")
+    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        _chunks, CHUNK).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    chunks = spark.read.schema(CHUNK).parquet(f"{folder}/chunks")
+    corpus_pairs = chunks.agg(F.sum("pairs")).first()[0] or 0
+    parts = corpus_pairs // PART_PAIRS + 1
+    starts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                grams = _grams(batch, row)
+                cuts = np.append(np.searchsorted(grams.hashes, starts), len(grams.hashes))
+                some = np.flatnonzero(np.diff(cuts))
+                spans = [slice(cuts[i], cuts[i + 1]) for i in some]
+                yield pa.record_batch({
+                    "chunk": pa.array([batch["chunk"][row].as_py()] * len(some), pa.int64()), "part": pa.array(some, pa.int64()),
+                    "hashes": pa.array([_pack(np.diff(grams.hashes[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                    "counts": pa.array([_pack(grams.counts[s]) for s in spans], pa.binary())})
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, grams = chunk["sizes"][0].values.to_numpy(), _grams(chunk, 0)
+        parts_in_order = answers.sort_by("part")["totals"].to_pylist()
+        totals = np.concatenate([np.zeros(0, np.int64), *(_unpack(x, np.int64) for x in parts_in_order)])
+        sums = np.bincount(grams.text, np.log(grams.scores(totals, corpus_pairs)), len(sizes))
+        pairs = np.maximum(sizes - 1, 0)
+        return pa.table({"doc_id": chunk["doc_ids"][0].values, "pairs": pairs, "score": pa.array(sums / np.maximum(pairs, 1), mask=pairs == 0)})
+
+    asked = chunks.mapInArrow(ask, "chunk bigint, part bigint, hashes binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_totals, "chunk bigint, part bigint, totals binary")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, "doc_id bigint, pairs bigint, score double")
