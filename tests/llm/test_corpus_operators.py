@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,3 +99,26 @@ def test_language_model(docs, empty, spark):
     got = {r.doc_id: r.score for r in language_model.backoff_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[4] is None and got[1] == got[2] == pytest.approx(np.log(1 / 3)) and got[3] == pytest.approx(np.log(0.4 / 3))
     assert language_model.backoff_scores(docs).count() == docs.count() and language_model.backoff_scores(empty).count() == 0
+
+
+def test_language_model_equals_plain_counts(spark):
+    rng = np.random.default_rng(5)
+    texts = [[f"w{int(w)}" for w in rng.zipf(1.5, rng.integers(0, 40)) % 200] for _ in range(300)]
+    rows = [(i, " ".join(t), None, None, None) for i, t in enumerate(texts)]
+    own = [Counter(zip(t, t[1:])) for t in texts]
+    known, first, second = Counter(), Counter(), Counter()
+    for pairs in own:
+        known.update(pairs)
+    for (a, b), n in known.items():
+        first[a] += n
+        second[b] += n
+
+    def score(pairs, a, b):
+        others = known[a, b] - pairs[a, b]
+        return np.log(others / first[a] if others else 0.4 * second[b] / known.total())
+
+    got = {r.doc_id: (r.pairs, r.score) for r in language_model.backoff_scores(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    for i, pairs in enumerate(own):
+        n = pairs.total()
+        want = sum(times * score(pairs, a, b) for (a, b), times in pairs.items()) / n if n else None
+        assert got[i] == (n, want if want is None else pytest.approx(want))
