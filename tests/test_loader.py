@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 import os
 import tempfile
 
@@ -45,3 +46,15 @@ def test_clean_tables_serve_the_reports(spark, scratch):
     for part in parts:
         ids = pq.read_table(part, columns=["field_id"]).column("field_id").to_pylist()
         assert ids == sorted(ids)
+
+
+def test_values_that_a_cast_would_change_are_quarantined(spark, scratch):
+    base = f"{scratch}/raw"
+    # Keys and amounts stored with other types; some don't fit the declared ones (made up for the test).
+    rows = [(1.0, "10.12"), (8.9, "10.12"), (2.0, "10.129"), (3.0, "abc"), (4.0, None)]
+    spark.createDataFrame(rows, "app_id double, amount string").selectExpr(
+        "app_id", "1L app_detail_id", "0L save_point_id", "amount amount").write.parquet(f"{base}/requested_amount.parquet")
+    stats = load_loan_extracts(spark, base, f"{scratch}/out", tables=["requested_amount"]).collect()
+    assert [tuple(r) for r in stats] == [("requested_amount", 5, 2, 3)]
+    kept = [json.loads(r.row) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()]
+    assert sorted((r["app_id"], r["amount"]) for r in kept) == [(2.0, "10.129"), (3.0, "abc"), (8.9, "10.12")]
