@@ -1,18 +1,19 @@
 """Token ids in compressed files, and back.
 
-Ids are written with a canonical Huffman code made from their counts in all
-documents; no code is longer than ``MAX_BITS``.  The files hold blocks of whole
-documents in order of doc_id.  A block can be read on its own: it lists its
-documents and the bit at which every ``STRIDE``-th id begins, so that a reader
-decodes all stretches between them side by side, with one table lookup for each id.
+Every text is encoded once, into a table of plain ids.  They are then written with
+a canonical Huffman code made from their counts in all documents; no code is longer
+than ``MAX_BITS``.  The files hold blocks of whole documents in order of doc_id.  A
+block can be read on its own: it lists its documents and the bit at which every
+``STRIDE``-th id begins, so that a reader decodes all stretches between them side by
+side, with one table lookup for each id.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -29,9 +30,10 @@ END_ID = 1  # closes every document
 MAX_BITS = 20
 STRIDE = 512
 BLOCK_IDS = 1_000_000
-KNOWN_WORDS = 500_000  # encoded words that a task remembers
+KNOWN_WORDS = 1_000_000  # encoded words that a Python process remembers
 DOCS_AT_ONCE = 500
 WORDS_AT_ONCE = 1000
+SIGN = "~"
 
 
 class Words:
@@ -39,52 +41,85 @@ class Words:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        self.mark, self.mark_text = max(special.items(), default=(None, ""))
+        self.encode, self.known = partial(Tokenizer.from_str(definition).encode_batch_fast, add_special_tokens=False), {}
+        (self.sign,) = self.encode([SIGN])[0].ids
 
     def learn(self, words) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        # One call takes many words with a special token between them, which no word contains; the rest go singly.
-        plain = [w for w in new if self.mark_text and self.mark_text not in w]
+        new = set(words).difference(self.known)
+        # One call takes many words, with a sign between them that is a token of its own there; words with that sign go apart.
+        plain = [w for w in new if SIGN not in w]
         for a in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[a : a + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(self.mark_text.join([*part, ""]), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(ids == self.mark)
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = data[4 * begin : 4 * end]
-                begin = end + 1
-        for word in set(new).difference(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            ids = np.array(self.encode([f" {SIGN} ".join([*part, ""])])[0].ids, np.uint32)
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.sign)).tolist()
+            for word, begin, end in zip(part, [0, *(e + 4 for e in ends[:-1])], ends, strict=True):
+                self.known[word] = data[begin:end]
+        apart = list(new.difference(plain))
+        for word, found in zip(apart, self.encode(apart)):
+            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+
+
+@lru_cache(maxsize=1)
+def known_words(definition: str) -> Words:
+    """The words that this Python process has encoded; its later tasks use them too."""
+    return Words(definition)
 
 
 def split(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def count_ids(docs: DataFrame, definition) -> np.ndarray:
-    """How often each id occurs in all documents, the closing one included."""
+ENCODED = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, ids binary"
+
+
+def encode_blocks(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Blocks of whole documents, in order of doc_id, with their ids as 32-bit numbers."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, names, parts, held, block = known_words(definition.value), [], [], 0, 0
+        part = TaskContext.get().partitionId()
+        end = np.uint32(END_ID).tobytes()
+
+        def close():
+            return pa.record_batch({
+                "part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()), "doc_ids": pa.array([names], pa.list_(pa.int64())),
+                "sizes": list_column([np.array([len(p) // 4 for p in parts])], pa.int64()), "ids": pa.array([b"".join(parts)], pa.binary())})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, totals = Words(definition.value), np.zeros(END_ID + 1, np.int64)
         for batch in batches:
-            totals[END_ID] += batch.num_rows
             for a in range(0, batch.num_rows, DOCS_AT_ONCE):
-                found = Counter(chain.from_iterable(map(split, batch["text"].slice(a, DOCS_AT_ONCE).fill_null("").to_pylist())))
-                words.learn(found)
-                parts = [words.known[w] for w in found]
-                ids = np.frombuffer(b"".join(parts), np.uint32)
-                times = np.repeat(np.fromiter(found.values(), np.int64, len(found)), [len(p) // 4 for p in parts])
-                now = np.bincount(ids, times, minlength=len(totals)).astype(np.int64)
+                texts = [split(t) for t in batch["text"].slice(a, DOCS_AT_ONCE).fill_null("").to_pylist()]
+                words.learn(chain.from_iterable(texts))
+                for name, text in zip(batch["doc_id"].slice(a, DOCS_AT_ONCE).to_pylist(), texts):
+                    names.append(name)
+                    parts.append(b"".join(map(words.known.__getitem__, text)) + end)
+                    held += len(parts[-1]) // 4
+                    if held >= BLOCK_IDS:
+                        yield close()
+                        names, parts, held, block = [], [], 0, block + 1
+        if names:
+            yield close()
+
+    return docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, ENCODED)
+
+
+def count_ids(encoded: DataFrame) -> np.ndarray:
+    """How often each id occurs in all blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(0, np.int64)
+        for batch in batches:
+            for data in batch["ids"]:
+                now = np.bincount(np.frombuffer(data.as_buffer(), np.uint32), minlength=len(totals))
                 now[: len(totals)] += totals
                 totals = now
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "times": pa.array(totals[seen], pa.int64())})
 
-    rows = docs.select("text").mapInArrow(count, "id bigint, times bigint").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
+    rows = encoded.select("ids").mapInArrow(count, "id bigint, times bigint").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
     totals = np.zeros(max([END_ID, *rows["id"].to_pylist()]) + 1, np.int64)  # a row for each id of the vocabulary at most
     totals[rows["id"].to_numpy()] = rows["times"].to_numpy()
     return totals
@@ -154,42 +189,22 @@ BLOCK = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, starts
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
-    """Write the ids of all documents (``doc_id``, ``text``) to ``folder``: the code as ``code``, the ids as ``blocks``."""
+    """Write the ids of all documents (``doc_id``, ``text``) to ``folder``: plain as ``ids``, the code as ``code``, coded as ``blocks``."""
     spark = docs.sparkSession
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    lengths = code_lengths(count_ids(docs, definition))
+    encode_blocks(docs, tokenizer_path).write.option("compression", "zstd").parquet(f"{folder}/ids")
+    encoded = spark.read.schema(ENCODED).parquet(f"{folder}/ids")
+    lengths = code_lengths(count_ids(encoded))
     spark.createDataFrame(pa.table({"id": np.arange(len(lengths)), "bits": lengths})).coalesce(1).write.parquet(f"{folder}/code")
     code = spark.sparkContext.broadcast((canonical_codes(lengths)[0], lengths))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, names, parts, held, block = Words(definition.value), [], [], 0, 0
-        part = TaskContext.get().partitionId()
-        end = np.uint32(END_ID).tobytes()
-
-        def close():
-            ids = np.frombuffer(b"".join(parts), np.uint32)
-            bits, starts = pack(ids, *code.value)
-            return pa.record_batch({
-                "part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()), "doc_ids": pa.array([names], pa.list_(pa.int64())),
-                "sizes": list_column([np.array([len(p) // 4 for p in parts])], pa.int64()), "starts": list_column([starts], pa.int64()),
-                "bits": pa.array([bits], pa.binary())})
-
         for batch in batches:
-            for a in range(0, batch.num_rows, DOCS_AT_ONCE):
-                texts = [split(t) for t in batch["text"].slice(a, DOCS_AT_ONCE).fill_null("").to_pylist()]
-                words.learn(chain.from_iterable(texts))
-                for name, text in zip(batch["doc_id"].slice(a, DOCS_AT_ONCE).to_pylist(), texts):
-                    names.append(name)
-                    parts.append(b"".join(map(words.known.__getitem__, text)) + end)
-                    held += len(parts[-1]) // 4
-                    if held >= BLOCK_IDS:
-                        yield close()
-                        names, parts, held, block = [], [], 0, block + 1
-        if names:
-            yield close()
+            for row in range(batch.num_rows):
+                bits, starts = pack(np.frombuffer(batch["ids"][row].as_buffer(), np.uint32), *code.value)
+                kept = {name: batch[name].slice(row, 1) for name in ("part", "block", "doc_ids", "sizes")}
+                yield pa.record_batch(kept | {"starts": list_column([starts], pa.int64()), "bits": pa.array([bits], pa.binary())})
 
-    docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, BLOCK).write.parquet(f"{folder}/blocks")
+    encoded.mapInArrow(write, BLOCK).write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark, folder: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_token_files_round_trip(docs, empty):
     assert token_files.stored_documents(empty, path).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "a ~ b~c ~~ <|endoftext|> x<|startoftext|>y it's.~ \t \x00 \u0301e ΣΑΣ end"  # made up for the test
+    with open(path, encoding="utf-8") as file:
+        words = token_files.Words(file.read())
+    words.learn(token_files.split(text))
+    got = b"".join(words.known[w] for w in token_files.split(text))
+    assert np.frombuffer(got, np.uint32).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_code_lengths_are_limited():
     lengths = token_files.code_lengths(np.array([0, *(2**i for i in range(30))]))
     assert lengths.max() == token_files.MAX_BITS and lengths[0] == 0
