@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import duckdb
@@ -28,7 +29,7 @@ from loanflow.llm.arrow import list_column
 # How the texts behind the rank files were cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_AT_ONCE = 50_000
-KNOWN_PIECES = 600_000  # encoded pieces that a task remembers
+KNOWN_PIECES = 600_000  # encoded pieces that a Python process remembers
 CHUNK_CHARS = 2_000_000
 
 # A token row knows its right neighbour.  Each round finds every piece's lowest rank and leftmost place among the
@@ -56,10 +57,9 @@ GROUP BY piece
 """
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ranks of a .tiktoken file."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """Token bytes and ranks from the content of a .tiktoken file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -119,6 +119,13 @@ class Encoder:
             a = b
 
 
+@lru_cache(maxsize=1)
+def known_pieces(content: bytes) -> Encoder:
+    """The encoder of this Python process for a rank file; its later tasks use what it remembers."""
+    ranks = parse_ranks(content)
+    return Encoder(ranks, merge_table(ranks))
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row's whole ``text``, and ``ids`` if asked for.
 
@@ -128,11 +135,11 @@ def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = False) -
     columns are ignored.  The rank file is read where the session runs and sent
     to the tasks.
     """
-    ranks = read_ranks(ranks_path)
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
+    with open(ranks_path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = known_pieces(shared.value)
         for batch in batches:
             for a in range(0, batch.num_rows, 1000):
                 part = batch.slice(a, 1000)

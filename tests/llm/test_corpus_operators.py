@@ -35,7 +35,8 @@ def test_later_passages_are_cut(docs, empty):
 
 
 def test_tokens_equal_the_tokenizer_library(docs, empty):
-    ranks = bpe.read_ranks(bpe.default_ranks())
+    with open(bpe.default_ranks(), "rb") as file:
+        ranks = bpe.parse_ranks(file.read())
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     got = bpe.encode_documents(docs, bpe.default_ranks(), with_ids=True).where("doc_id is not null").collect()
     assert {r.doc_id: r.ids for r in got} == {i: library.encode_ordinary(t or "") for i, t in enumerate(TEXTS)}
