@@ -1,18 +1,20 @@
 """Deletion of line runs that repeat an earlier passage of the corpus.
 
 A window starts at every line and takes lines until it holds ``MIN_RUN_WORDS``
-words.  The line with the smallest hash in the window, the last one of equals,
+words; another ends at every line and takes lines backwards until it holds as
+many.  The line with the smallest hash in the window, the last one of equals,
 is its fingerprint.  Two passages that share a run of at least that many words
 share all windows inside the run, and so their fingerprints: nothing of that
 length is missed.  Windows whose fingerprint occurs nowhere else are dropped;
-the rest are joined with the first place of the same lines.  Matches of
-neighbouring windows overlap, which extends a match in both directions to the
-whole repeated run.  The run's first occurrence, by doc_id and line, stays.
+the rest are joined with the first place of the same lines.  Every line of a
+repeated run lies in a window that starts at it or in the one that ends with the
+run, so matches extend in both directions to the whole run, short last lines
+included.  The run's first occurrence, by doc_id and line, stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MIN_RUN_WORDS = 50
@@ -27,15 +29,23 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     line = lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).cast("bigint").alias("words"))
     lines = docs.select("doc_key", "doc_id", F.posexplode(F.transform(F.split("text", "\n"), line)).alias("line", "of"))
     lines = lines.select("doc_key", "doc_id", "line", "of.*").where("words > 0").distinct()
-    before = Window.partitionBy("doc_key").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    upto = Window.partitionBy("doc_key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("end", F.sum("words").over(upto)).withColumn("start", F.col("end") - F.col("words"))
+
+    def window(over: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(over).alias("line"), F.max("line").over(over).alias("last_line"), F.sum("words").over(over).alias("total"),
+            F.min(F.struct("hash", (-F.col("line")).alias("back"))).over(over).alias("least"),
+            F.xxhash64(F.collect_list("hash").over(over)).alias("content"))
+
     ahead = Window.partitionBy("doc_key").orderBy("start").rangeBetween(0, min_words - 1)
-    windows = lines.select(
-        "doc_key", "line", F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key", "line").alias("place"),
-        F.max("line").over(ahead).alias("last_line"), F.sum("words").over(ahead).alias("total"),
-        F.min(F.struct("hash", (-F.col("line")).alias("back"))).over(ahead).alias("least"),
-        F.xxhash64(F.collect_list("hash").over(ahead)).alias("content"),
-    ).where(F.col("total") >= min_words)
+    behind = Window.partitionBy("doc_key").orderBy("end").rangeBetween(1 - min_words, 0)
+    both = lines.select("doc_key", "doc_id", "words", window(ahead).alias("ahead"), window(behind).alias("behind"))
+    # A window that falls short without its last line is also the one that starts at its first line.
+    windows = both.select("doc_key", "doc_id", F.explode(F.array_compact(F.array(
+        F.when(F.col("ahead.total") >= min_words, F.col("ahead")),
+        F.when(F.col("behind.total") - F.col("words") >= min_words, F.col("behind"))))).alias("of")).select(
+        "doc_key", "of.*", F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key", "of.line").alias("place"))
     marks = windows.select(F.col("least.hash").alias("mark"), "content", "doc_key", "line", "last_line", "place",
                            F.struct("doc_key", "least.back").alias("at"))
     known = marks.groupBy("mark").agg(F.min("at").alias("one"), F.max("at").alias("two")).where("one < two").select("mark")

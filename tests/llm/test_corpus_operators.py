@@ -34,6 +34,31 @@ def test_later_passages_are_cut(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_are_cut_to_their_last_short_line(spark):
+    short, more = " ".join(f"end{i}" for i in range(10)), " ".join(f"more{i}" for i in range(9))
+    texts = [f"a\n{LONG}", f"b\n{LONG}\n{short}\n\n{more}\nc", f"d\n{short}\n{LONG}\n{short}\n\n{more}\ne", f"f\n{short}\n{more}"]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == [texts[0], f"b\n{short}\n\n{more}\nc", f"d\n{short}\ne", texts[3]]
+
+
+def test_cut_lines_equal_a_plain_search(spark):
+    rng = np.random.default_rng(7)
+    lines = [" ".join(f"w{i}" for _ in range(n)) for i, n in enumerate([1, 2, 3, 5, 8, 13])]
+    texts = [[int(x) for x in rng.integers(0, len(lines), rng.integers(1, 16))] for _ in range(120)]
+    want, seen = [], set()
+    for text in texts:
+        runs = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if sum(len(lines[x].split()) for x in text[a:b]) >= 15]
+        cut, own = set(), set()
+        for a, b in runs:  # shorter runs from earlier starts come first
+            if tuple(text[a:b]) in seen | own:
+                cut |= {*range(a, b)}
+            own.add(tuple(text[a:b]))
+        seen |= own
+        want.append("\n".join(lines[x] for i, x in enumerate(text) if i not in cut))
+    docs = spark.createDataFrame([(i, "\n".join(lines[x] for x in t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs, 15).orderBy("doc_id").collect()] == want
+
+
 def test_tokens_equal_the_tokenizer_library(docs, empty):
     with open(bpe.default_ranks(), "rb") as file:
         ranks = bpe.parse_ranks(file.read())
