@@ -2,14 +2,16 @@
 
 The features of a text are its rates of insults, of insults near a second-person
 word and of insults spelt with digits or signs, its share of capitals, and its
-punctuation.  Trees are fitted on labelled documents; isotonic regression on
-labelled documents that the trees have not seen turns their output into a
-probability.
+punctuation.  Insults are those of a fixed list and, counted apart, words that
+are much more frequent in toxic than in other labelled documents, whatever their
+language.  One half of the labelled documents gives these words, a third fits the
+trees, and isotonic regression on the rest turns their output into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from loanflow.llm.shingles import mix, text_chunks, word_hashes
 
 TRAINING_ROWS = 20_000  # labelled documents used at most, drawn by a hash of doc_id
 NEAR_WORDS = 4
+LEARNED_WORDS = 20_000  # words learned from labelled documents at most
+LEAST_DOCUMENTS = 2  # toxic documents that have a learned word
+LEAST_RATIO = 8  # of a learned word's share of the toxic documents to its share of the others
 
 # Insults and terms of contempt.
 INSULTS = """
@@ -40,7 +45,8 @@ SECOND_PERSON = "you your yours yourself yourselves u ur youre du dich dir dein
 # Signs that stand for letters in disguised words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
 FEATURES = ("words", "insults", "insult_rate", "insults_near_you", "disguised_insults", "disguised_rate", "you_rate",
-            "capital_share", "punctuation_share", "exclamation_rate")
+            "capital_share", "punctuation_share", "exclamation_rate",
+            "learned", "learned_rate", "learned_near_you", "disguised_learned", "disguised_learned_rate")
 
 
 def _alphabet(disguises: dict[str, str]) -> np.ndarray:
@@ -75,30 +81,61 @@ def _per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` for every text; all are 0 for a null or empty one."""
+def text_features(texts: pa.Array, learned: np.ndarray) -> np.ndarray:
+    """One row of ``FEATURES`` for every text; all are 0 for a null or empty one.  ``learned`` has hashes of further insults."""
     rows = [np.zeros((0, len(FEATURES)))]
     for _, data, offsets in text_chunks(texts):
         words, first = word_hashes(data, offsets, PLAIN)
-        insults, you = np.isin(words, _INSULTS), np.isin(words, _YOU)
+        you = np.isin(words, _YOU)
         near = np.convolve(you, np.ones(2 * NEAR_WORDS + 1), "same")[: len(you)] > 0 if len(you) > 2 * NEAR_WORDS else np.full(len(you), you.any())
         unmasked, first_unmasked = word_hashes(data, offsets, UNMASKED)
-        count, insulting = np.diff(first), _per_text(insults, first)
-        disguised = np.maximum(0, _per_text(np.isin(unmasked, _INSULTS), first_unmasked) - insulting)
+        count = np.diff(first)
         letters, capitals, marks, shouts = (_per_text(_KIND[data, k], offsets) for k in range(4))
         n, size = np.maximum(1, count), np.maximum(1, np.diff(offsets))
+
+        def rates(lexicon: np.ndarray) -> list[np.ndarray]:
+            found = np.isin(words, lexicon)
+            plain = _per_text(found, first)
+            disguised = np.maximum(0, _per_text(np.isin(unmasked, lexicon), first_unmasked) - plain)
+            return [np.minimum(plain, 50), plain / n, np.minimum(_per_text(found & near, first), 50), np.minimum(disguised, 50), disguised / n]
+
         rows.append(np.column_stack([
-            np.log1p(count), np.minimum(insulting, 50), insulting / n, np.minimum(_per_text(insults & near, first), 50),
-            np.minimum(disguised, 50), disguised / n, _per_text(you, first) / n, capitals / np.maximum(1, letters), marks / size, shouts / n]))
+            np.log1p(count), *rates(_INSULTS), _per_text(you, first) / n, capitals / np.maximum(1, letters), marks / size, shouts / n,
+            *rates(learned)]))
     return np.concatenate(rows)
 
 
-def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_rows(batches: Iterator[pa.RecordBatch], learned: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = text_features(batch["text"])
+        values = text_features(batch["text"], learned)
         yield pa.record_batch({"doc_id": batch["doc_id"]} | {name: pa.array(values[:, i].copy()) for i, name in enumerate(FEATURES)})
 
 
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word hashes of every text."""
+    for batch in batches:
+        at = 0
+        for _, data, offsets in text_chunks(batch["text"]):
+            words, first = word_hashes(data, offsets, PLAIN)
+            sets = [np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:])]
+            of = pa.array(np.repeat(np.arange(at, at + len(sets)), [len(x) for x in sets]))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(of), "label": batch["label"].take(of),
+                                   "word": pa.array(np.concatenate(sets).view(np.int64))})
+            at += len(sets)
+
+
+def learned_insults(texts: DataFrame, labelled: DataFrame) -> np.ndarray:
+    """Hashes of the words that mark toxic documents; ``labelled`` has few distinct ``doc_id, label`` of ``texts``."""
+    total = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    share = lambda n, label: (n + 0.5) / (total.get(label, 0) + 1)
+    words = texts.join(F.broadcast(labelled), "doc_id").select("doc_id", "label", "text").mapInArrow(
+        _word_rows, "doc_id bigint, label double, word bigint").distinct()
+    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    marks = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (share(F.col("toxic"), 1.0) >= LEAST_RATIO * share(F.col("other"), 0.0)))
+    best = marks.orderBy(F.desc("toxic"), "other", "word").limit(LEARNED_WORDS).collect()
+    return np.array([r.word for r in best], np.int64).view(np.uint64)
+
+
 def held_out() -> F.Column:
     """Whether a document is kept from all learning."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -116,16 +153,23 @@ def score_documents(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     spark = docs.sparkSession
     session.ensure_checkpoint_dir(spark)
     folder = session.run_dir(spark, "toxicity")
-    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _feature_rows, "doc_id bigint, " + ", ".join(f"{name} double" for name in FEATURES)).write.parquet(f"{folder}/features")
-    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spark.read.parquet(f"{folder}/features"))
-
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     order = F.xxhash64("doc_id")
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
-    sample = features.where(~held_out()).join(known, "doc_id").select("doc_id", "features", "label").orderBy(order, "doc_id").limit(training_rows)
-    sample.write.parquet(f"{folder}/sample")
+    part = F.pmod(order, F.lit(6))  # 0 to 2 give words, 3 and 4 fit the trees, 5 calibrates
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.where(~held_out()).join(known, "doc_id").orderBy(order, "doc_id").limit(training_rows)
+
+    labelled(texts.select("doc_id")).where(part < 3).distinct().write.parquet(f"{folder}/word_sample")
+    learned = learned_insults(texts, spark.read.parquet(f"{folder}/word_sample"))
+    texts.mapInArrow(partial(_feature_rows, learned=learned), "doc_id bigint, " + ", ".join(f"{name} double" for name in FEATURES)).write.parquet(
+        f"{folder}/features")
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spark.read.parquet(f"{folder}/features"))
+
+    labelled(features.select("doc_id", "features")).where(part >= 3).write.parquet(f"{folder}/sample")
     sample = spark.read.parquet(f"{folder}/sample")
-    of_trees = F.pmod(order, F.lit(4)) > 0
+    of_trees = part < 5
     groups = {(r.trees, r.label) for r in sample.select(of_trees.alias("trees"), "label").distinct().collect()}
     if len(groups) < 4:
         mean = sample.agg(F.mean("label")).first()[0] or 0.0

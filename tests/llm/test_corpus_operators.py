@@ -113,6 +113,16 @@ def test_toxicity_learns_and_handles_odd_rows(spark, docs, empty):
     assert toxicity.score_documents(empty, labels).count() == 0
 
 
+def test_toxicity_learns_insults_of_any_language(spark):
+    # Insults made up for the test, in words of no list.
+    rude, kind = ["grolbig", "затупок", "vréluche"], ["sonnig", "добрый", "gentille"]
+    rows = [(i, f"text {i} {(rude if i % 4 == 0 else kind)[i % 3]} und so weiter") for i in range(1200)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = texts.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    got = toxicity.score_documents(texts, labels).where("held_out").collect()
+    assert got and all(r.predicted == (r.doc_id % 4 == 0) for r in got)
+
+
 def test_fingerprints(docs, empty):
     got = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     assert sorted(got) == list(range(len(TEXTS)))
