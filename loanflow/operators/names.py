@@ -20,10 +20,14 @@ LEGAL_SUFFIXES = ("llc", "inc", "co", "corp", "corporation", "company", "ltd", "
 
 
 def name_key(name: Column) -> Column:
-    """Lower case, punctuation to spaces, legal-form words dropped, single spaces."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(name), r"[^a-z0-9]+", " ")), " ")
-    kept = F.filter(words, lambda w: (w != F.lit("")) & ~w.isin(*LEGAL_SUFFIXES))
-    return F.array_join(kept, " ")
+    """Lower case, punctuation to spaces, legal-form words dropped, single spaces.
+
+    Letters and digits of every script stay.  A name of legal-form words only
+    keeps them, and one of signs only is its own key.
+    """
+    spaced = F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " "))
+    kept = F.array_join(F.filter(F.split(spaced, " "), lambda w: ~w.isin(*LEGAL_SUFFIXES)), " ")
+    return F.when(kept != "", kept).when(spaced != "", spaced).otherwise(F.trim(F.lower(name)))
 
 
 def sound_key(key: Column) -> Column:

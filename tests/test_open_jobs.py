@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from loanflow import jobs
-from loanflow.operators.names import LEGAL_SUFFIXES
+from loanflow.operators.names import LEGAL_SUFFIXES, similar_company_names
 from tests.builders import CODES, HOLIDAYS, write_tables
 from tests.conftest import data_dir
 
@@ -85,3 +85,11 @@ def test_name_clusters_match_pairwise_rules(spark):
     want = {n: (find(n), clusters[find(n)]) for n in names if clusters[find(n)] >= 2}
     got = {r.trade_name: (r.cluster_id, r.cluster_names) for r in jobs.similar_company_names(spark, base).collect()}
     assert got == want
+
+
+def test_names_of_any_script_and_of_legal_words_are_compared(spark):
+    # Company names made up for the test.
+    groups = [["ООО Ромашка", "ооо «ромашка»"], ["東京商事", " 東京商事 Ltd."], ["The Company", "the company."], ["***", " *** "]]
+    names = [n for g in groups for n in g] + ["Лютик", "大阪商事", "  ", None]
+    got = similar_company_names(spark.createDataFrame(list(enumerate(names)), "party_id bigint, trade_name string")).collect()
+    assert {r.trade_name: r.cluster_id for r in got} == {n: min(g) for g in groups for n in g}
