@@ -80,3 +80,11 @@ def on_day(ts: Column, day: Column) -> Column:
     """``ts`` falls on calendar ``day``, as a half-open range so it can prune."""
     start = day.cast(T.TimestampNTZType())
     return (ts >= start) & (ts < F.date_add(day, 1).cast(T.TimestampNTZType()))
+
+
+def weekdays_upto(day: Column) -> Column:
+    """Mondays to Fridays from a fixed Monday up to and including ``day``, for differences between two days of any years."""
+    # 1969-12-29, three days before day 0, was a Monday.
+    n = F.unix_date(day).cast("bigint") + F.lit(4)
+    rest = F.pmod(n, F.lit(7))
+    return (((n - rest) / F.lit(7)).cast("bigint") * 5 + F.least(rest, F.lit(5))).cast("bigint")

@@ -18,6 +18,7 @@ from loanflow import config, session
 from loanflow.config import OwnershipReviewConfig, QueueStatusConfig
 from loanflow.operators import applications as apps
 from loanflow.operators import audits as aud
+from loanflow.operators import backlog as bl
 from loanflow.operators import calendar as cal
 from loanflow.operators import intake as itk
 from loanflow.operators import queues as qs
@@ -136,6 +137,19 @@ def multiple_current_queue_audit(spark: SparkSession, base: str) -> DataFrame:
     return qs.multiple_current_queue_audit(_x(spark, base).queue_history)
 
 
+def queue_exit_times(spark: SparkSession, base: str) -> DataFrame:
+    """Stay of every visit with a recorded exit, also when no other queue followed."""
+    x = _x(spark, base)
+    return bl.queue_exit_times(x.queue_history, x.queue_exit)
+
+
+def queue_backlog_history(spark: SparkSession, base: str, first: _dt.date = _dt.date(2016, 1, 1), last: _dt.date = AS_OF.date(),
+                          clock: _dt.time = _dt.time(14, 0, 0)) -> DataFrame:
+    """What waited in the monitored queues on every day of a range, from entry and exit times."""
+    x = _x(spark, base)
+    return bl.queue_backlog_history(spark, x.queue_history, x.queue_exit, x.code_list, x.app_detail, x.holiday, first, last, clock)
+
+
 # --- intake -------------------------------------------------------------------------------------------------
 
 def previous_day_intake(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF,
@@ -239,6 +253,21 @@ def company_version_asof(spark: SparkSession, base: str) -> DataFrame:
     return apps.company_version_asof(x.app_detail, x.app_dates, x.app_party, x.company)
 
 
+def application_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Every dated event of each application, in order."""
+    from loanflow.operators import timeline
+
+    return timeline.application_timeline(_tables(_x(spark, base), timeline.TABLES))
+
+
+def decision_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """Business days from start to first decision, per decision month and loan type."""
+    from loanflow.operators.turnaround import decision_turnaround as turnaround
+
+    x = _x(spark, base)
+    return turnaround(x.app_detail, x.app_dates, x.app_status, x.code_list, x.holiday)
+
+
 def amount_band_summary(spark: SparkSession, base: str) -> DataFrame:
     """Requested totals of live details by size band and loan type."""
     x = _x(spark, base)
@@ -285,10 +314,10 @@ def queue_status_report(spark: SparkSession, base: str, as_of: _dt.datetime = AS
 
 def ownership_review_report(spark: SparkSession, base: str, cfg: OwnershipReviewConfig = OwnershipReviewConfig(),
                             output_path: str | None = None) -> DataFrame:
-    """Compute the review list and store it as a table."""
+    """Compute the review list, store it as a table and return it sorted by servicing officer."""
     x = _x(spark, base)
     report = orv.ownership_review_report({n: x.table(n) for n in orv.TABLES}, cfg)
-    return qsr.write_report(report, output_path or session.run_dir(spark, "ownership_review_report"))
+    return orv.sorted_review(qsr.write_report(report, output_path or session.run_dir(spark, "ownership_review_report")))
 
 
 def ownership_review_publish(spark: SparkSession, base: str, run_date: _dt.date | None = None,
@@ -300,6 +329,14 @@ def ownership_review_publish(spark: SparkSession, base: str, run_date: _dt.date
     return orv.publish_review(spark, {n: x.table(n) for n in orv.TABLES}, path, run_date or AS_OF.date(), cfg)
 
 
+def review_list_changes(spark: SparkSession, base: str, old_date: _dt.date | None = None,
+                        new_date: _dt.date | None = None) -> DataFrame:
+    """Details added, removed or changed between two published review lists (default: the two latest)."""
+    from loanflow.operators.changes import review_list_changes as changes
+
+    return changes(_x(spark, base).published_review, old_date, new_date)
+
+
 def queue_status_history(spark: SparkSession, base: str, first: _dt.date | None = None, last: _dt.date | None = None,
                          clock: _dt.time = _dt.time(14, 0, 0), history_path: str | None = None, resume: bool = False) -> DataFrame:
     """Daily queue status rows for ``[first, last]`` in a resumable history table (default: the week to the as_of day)."""
@@ -382,6 +419,14 @@ def related_application_groups(spark: SparkSession, base: str) -> DataFrame:
     return groups(_x(spark, base).app_party)
 
 
+def related_borrower_exposure(spark: SparkSession, base: str, min_amount: str = config.REVIEW_MIN_AMOUNT) -> DataFrame:
+    """Total small-business amounts per group of linked applications."""
+    from loanflow.operators.graph import related_borrower_exposure as exposure
+
+    x = _x(spark, base)
+    return exposure(x.app_party, x.app_detail, x.requested_amount, min_amount)
+
+
 # --- loading ------------------------------------------------------------------------------------------------
 
 def load_loan_extracts(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:

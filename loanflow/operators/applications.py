@@ -183,19 +183,27 @@ def source_district(app_dates: DataFrame, code_list: DataFrame) -> DataFrame:
     ).select("app_id", "source_channel_id", "district")
 
 
-def stipulation_status(app_detail: DataFrame, stipulation: DataFrame, code_list: DataFrame) -> DataFrame:
-    """Per distinct detail version: open reviewed stipulations and the ``Open``/``Satisfied`` label."""
+def open_stipulations(stipulation: DataFrame, code_list: DataFrame) -> DataFrame:
+    """``K3, open_count`` of the detail versions that have an open reviewed stipulation."""
     open_codes = codes(code_list, "status").where(F.col("name") == F.lit(config.OPEN_STIPULATION_STATUS)).select(
         F.col("code_id").alias("status_id")
     )
-    open_rows = stipulation.where(F.col("stipulation_id").isin(*config.REVIEWED_STIPULATIONS)).join(
+    return stipulation.where(F.col("stipulation_id").isin(*config.REVIEWED_STIPULATIONS)).join(
         open_codes, "status_id", "left_semi"
     ).groupBy(*K3).agg(F.count(F.lit(1)).alias("open_count"))
+
+
+def stipulation_label(open_count):
+    """``Open`` when any reviewed stipulation is open, otherwise ``Satisfied``, also without stipulations."""
+    return F.when(open_count > 0, F.lit("Open")).otherwise(F.lit("Satisfied"))
+
+
+def stipulation_status(app_detail: DataFrame, stipulation: DataFrame, code_list: DataFrame) -> DataFrame:
+    """Per distinct detail version: open reviewed stipulations and the ``Open``/``Satisfied`` label."""
     base = app_detail.select(*K3).distinct()
     n = F.coalesce(F.col("open_count"), F.lit(0)).cast("bigint")
-    return base.join(open_rows, list(K3), "left").select(
-        *K3, n.alias("open_count"), F.when(n > 0, F.lit("Open")).otherwise(F.lit("Satisfied")).alias("label")
-    )
+    return base.join(open_stipulations(stipulation, code_list), list(K3), "left").select(
+        *K3, n.alias("open_count"), stipulation_label(n).alias("label"))
 
 
 def review_population(app_detail: DataFrame, app_dates: DataFrame, queue_history: DataFrame, code_list: DataFrame,

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow import config, session
+from loanflow.operators.applications import requested_total
+from loanflow.operators.queues import live_details
+from loanflow.sources.schemas import K2
 
 
 def party_star_edges(app_party: DataFrame, excluded_types=config.STAFF_PARTY_TYPES) -> DataFrame:
@@ -74,3 +77,27 @@ def related_application_groups(app_party: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("app_id"), F.col("label").alias("group_id"),
                                               "group_size")
+
+
+def related_borrower_exposure(app_party: DataFrame, app_detail: DataFrame, requested_amount: DataFrame,
+                              min_amount: str = config.REVIEW_MIN_AMOUNT, detail_limit: str | None = None) -> DataFrame:
+    """Small-business amounts asked for by each group of linked applications.
+
+    Columns ``group_id, applications, details, total_amount, largest_amount,
+    only_together``.  Only live small-business details count, each once;
+    ``only_together`` marks a group whose total passes ``min_amount`` while none
+    of its details passes ``detail_limit`` (the same limit unless given).
+    Groups without such a detail have no row.
+    """
+    details = live_details(app_detail).where(F.col("loan_type_id") == config.SMALL_BUSINESS).select(*K2).distinct()
+    totals = live_details(requested_total(requested_amount)).select(*K2, "amount")
+    groups = related_application_groups(app_party).select("app_id", "group_id")
+    amounts = details.join(totals, list(K2), "left").withColumn("amount", F.coalesce("amount", F.lit(0)).cast("decimal(28,2)"))
+    # Adding up per application first keeps the count of applications an ordinary sum.
+    per_application = amounts.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("details"), F.sum("amount").alias("total"), F.max("amount").alias("largest"))
+    limit = lambda text: F.lit(text).cast("decimal(28,2)")
+    return per_application.join(groups, "app_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("applications"), F.sum("details").cast("bigint").alias("details"),
+        F.sum("total").cast("decimal(38,2)").alias("total_amount"), F.max("largest").cast("decimal(28,2)").alias("largest_amount"),
+    ).withColumn("only_together", (F.col("total_amount") > limit(min_amount)) & (F.col("largest_amount") <= limit(detail_limit or min_amount)))

@@ -151,12 +151,17 @@ def current_queue(queue_history: DataFrame, code_list: DataFrame) -> DataFrame:
     return current.join(queue_names(code_list), "queue_id").select(*K2, "queue_id", "queue_name")
 
 
+def visits_to(queue_history: DataFrame, code_list: DataFrame, queues) -> DataFrame:
+    """``K2, visits`` of the details that ever entered one of the given queues, if the code list knows it."""
+    known = queue_names(code_list).where(F.col("queue_id").isin(*queues)).select("queue_id")
+    return (queue_history.where(F.col("queue_id").isin(*queues)).join(known, "queue_id", "left_semi")
+            .groupBy(*K2).agg(F.count(F.lit(1)).alias("visits")))
+
+
 def queue_visit_count(app_detail: DataFrame, queue_history: DataFrame, code_list: DataFrame,
                       queues=(config.REVIEW_QUEUE,)) -> DataFrame:
     """Visits (past or present) of each distinct detail to known queues of the list; 0 when none."""
-    known = queue_names(code_list).where(F.col("queue_id").isin(*queues)).select("queue_id")
-    visits = (queue_history.where(F.col("queue_id").isin(*queues)).join(known, "queue_id", "left_semi")
-              .groupBy(*K2).agg(F.count(F.lit(1)).alias("visits")))
+    visits = visits_to(queue_history, code_list, queues)
     base = app_detail.select(*K2).distinct()
     return base.join(visits, list(K2), "left").select(*K2, F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"))
 

@@ -84,3 +84,21 @@ def running_max_within(
     summary = summary.select(*keys, b, F.max("_rm_bucket_max").over(earlier).alias("_rm_before"))
     joined = data.join(summary, [*keys, b], "inner")
     return joined.withColumn(out, F.greatest("_rm_inside", "_rm_before")).drop(b, "_rm_inside", "_rm_before")
+
+
+def rank_within(df: DataFrame, keys: list[str], order: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out`` = 1 + number of rows of the key with a smaller ``order`` value, so equal values share a rank.
+
+    ``bucket`` must be non-decreasing in ``order`` and non-NULL, and equal
+    order values must fall in one bucket.  Rows are ranked inside each (key,
+    bucket); the rows of earlier buckets come from one count per bucket.
+    """
+    b = "_rank_bucket"
+    data = df.withColumn(b, bucket)
+    data = data.withColumn("_rank_inside", F.rank().over(Window.partitionBy(*keys, b).orderBy(order)))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_rank_rows")).select(
+        *keys, b, F.coalesce(F.sum("_rank_rows").over(earlier), F.lit(0)).alias("_rank_before"))
+    joined = data.join(counts, [*keys, b])
+    return joined.withColumn(out, (F.col("_rank_inside") + F.col("_rank_before")).cast("bigint")).drop(
+        b, "_rank_inside", "_rank_before")

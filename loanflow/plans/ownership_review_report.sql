@@ -1,33 +1,35 @@
 -- Beneficial-ownership review list: small-business starts since 2018-04-01 that visited known queue -228
 -- or ask over 100000, extended (without de-duplication) by every matching enrichment row.
 WITH st AS (
-    SELECT d.app_id, d.app_detail_id, d.save_point_id, d.loan_type_id, d.product_id, d.account_number,
+    SELECT d.app_id, d.app_detail_id,
            CASE WHEN coalesce(a.entry_completed_ts, a.received_ts) >= d.creation_ts
                 THEN coalesce(a.entry_completed_ts, a.received_ts) ELSE d.creation_ts END AS start_ts
     FROM app_detail d LEFT JOIN app_dates a ON a.app_id = d.app_id
     WHERE d.save_point_id = 0
-), pop AS (
-    SELECT st.*,
+), again AS (
+    SELECT d.app_id, d.app_detail_id FROM app_detail d LEFT JOIN app_dates a ON a.app_id = d.app_id WHERE d.save_point_id = 0
+), base AS (
+    SELECT d.*,
            (SELECT count(*) FROM queue_history q
-            WHERE q.app_id = st.app_id AND q.app_detail_id = st.app_detail_id AND q.queue_id = -228
+            WHERE q.app_id = d.app_id AND q.app_detail_id = d.app_detail_id AND q.queue_id = -228
               AND EXISTS (SELECT 1 FROM code_list c WHERE c.code_set = 'queue' AND c.code_id = q.queue_id)) AS visits,
            (SELECT CAST(sum(coalesce(r.amount, 0)) AS DECIMAL(28, 2)) FROM requested_amount r
-            WHERE r.app_id = st.app_id AND r.app_detail_id = st.app_detail_id AND r.save_point_id = st.save_point_id) AS amount
-    FROM st
+            WHERE r.app_id = d.app_id AND r.app_detail_id = d.app_detail_id AND r.save_point_id = 0) AS amount
+    FROM app_detail d WHERE d.save_point_id = 0 AND d.loan_type_id = 2
 ), popf AS (
-    SELECT * FROM pop
-    WHERE loan_type_id = 2 AND start_ts >= TIMESTAMP '2018-04-01 00:00:00' AND (visits > 0 OR amount > 100000)
-), lbl AS (
-    SELECT st.app_id, st.app_detail_id, st.start_ts,
+    SELECT b.app_id, b.app_detail_id, b.account_number, b.amount, st.start_ts,
            CASE WHEN p.name IN ('Lock Option HELOC', 'Lock Option HELOC 17') THEN
                     CASE WHEN f.field_value = 'Interest Only' THEN 'Int Only HELOC'
                          WHEN f.field_value IS NULL AND st.start_ts > TIMESTAMP '2017-08-23 00:00:00' THEN 'Int Only HELOC'
                          WHEN f.field_value = 'Principal and Interest' THEN 'P & I HELOC'
                          ELSE 'Lock Option HELOC' END
                 ELSE p.name END AS label
-    FROM st
-    LEFT JOIN code_list p ON p.code_set = 'product' AND p.code_id = st.product_id
-    LEFT JOIN custom_field f ON f.app_id = st.app_id AND f.app_detail_id = st.app_detail_id AND f.field_id IN (-977, -890)
+    FROM base b
+    JOIN st ON st.app_id = b.app_id AND st.app_detail_id = b.app_detail_id
+    JOIN again ON again.app_id = b.app_id AND again.app_detail_id = b.app_detail_id
+    LEFT JOIN code_list p ON p.code_set = 'product' AND p.code_id = b.product_id
+    LEFT JOIN custom_field f ON f.app_id = b.app_id AND f.app_detail_id = b.app_detail_id AND f.field_id IN (-977, -890)
+    WHERE st.start_ts >= TIMESTAMP '2018-04-01 00:00:00' AND (b.visits > 0 OR b.amount > 100000)
 ), dec AS (
     SELECT s.app_id, s.app_detail_id, s.last_update_ts, c.name
     FROM app_status s JOIN code_list c ON c.code_set = 'status' AND c.code_id = s.status_id AND c.type_id = 2
@@ -68,16 +70,15 @@ WITH st AS (
     FROM app_dates a LEFT JOIN code_list c ON c.code_set = 'channel' AND c.code_id = a.source_channel_id
     WHERE a.source_channel_id IS NOT NULL
 )
-SELECT p.app_id, p.app_detail_id, l.start_ts AS app_date, co.trade_name, co.ownership_type_name AS company_ownership_type_name,
+SELECT p.app_id, p.app_detail_id, p.start_ts AS app_date, co.trade_name, co.ownership_type_name AS company_ownership_type_name,
        am.completed_ts AS amendment_completed_date, dec.last_update_ts AS decision_status_date,
-       dec.name AS decision_status_name, l.label AS product_short_name, p.amount AS amount_requested,
+       dec.name AS decision_status_name, p.label AS product_short_name, p.amount AS amount_requested,
        f798.field_value AS paynet, so.officer AS servicing_officer, f38.field_value AS processor_name,
        f1030.field_value AS beneficial_ownership_form_question, cq.name AS current_queue, dis.district,
        stp.label AS stips54_103, f11.field_value AS bdo, f15.field_value AS loan_officer,
        wf.name AS work_flow_status_name, p.account_number
 FROM popf p
 JOIN dec ON dec.app_id = p.app_id AND dec.app_detail_id = p.app_detail_id
-JOIN lbl l ON l.app_id = p.app_id AND l.app_detail_id = p.app_detail_id
 LEFT JOIN wf ON wf.app_id = p.app_id AND wf.app_detail_id = p.app_detail_id
 LEFT JOIN am ON am.app_id = p.app_id AND am.app_detail_id = p.app_detail_id
 LEFT JOIN so ON so.app_id = p.app_id AND so.app_detail_id = p.app_detail_id

@@ -62,9 +62,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("app_id", _L), ("app_detail_id", _L), ("save_point_id", _L), ("stipulation_id", _L),
         ("status_id", _L),
     ),
+    "queue_exit": _schema(("entry_id", _L), ("exited_ts", _TS)),
+    "app_note": _schema(("app_id", _L), ("last_update_ts", _TS), ("note_entry", _S)),
+    "published_review": _schema(
+        ("run_date", T.DateType()), ("app_id", _L), ("app_detail_id", _L), ("app_date", _TS), ("trade_name", _S),
+        ("company_ownership_type_name", _S), ("amendment_completed_date", _TS), ("decision_status_date", _TS),
+        ("decision_status_name", _S), ("product_short_name", _S), ("amount_requested", T.DecimalType(28, 2)),
+        ("paynet", _S), ("servicing_officer", _S), ("processor_name", _S), ("beneficial_ownership_form_question", _S),
+        ("current_queue", _S), ("district", _S), ("stips54_103", _S), ("bdo", _S), ("loan_officer", _S),
+        ("work_flow_status_name", _S), ("account_number", _S),
+    ),
 }
 
-LOAN_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Extracts that the validated load covers.
+LOAN_TABLES: tuple[str, ...] = (
+    "app_detail", "app_dates", "queue_history", "code_list", "holiday", "app_status", "custom_field",
+    "requested_amount", "document_request", "app_party", "company", "stipulation",
+)
 
 # Columns the jobs filter the large extracts on.  The loader sorts each written
 # file by them (a local sort, no shuffle), so the parquet row-group statistics

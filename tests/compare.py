@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("app_detail", "app_dates", "queue_history", "code_list", "holiday", "app_status", "custom_field",
-          "requested_amount", "document_request", "app_party", "company", "stipulation", "events")
+          "requested_amount", "document_request", "app_party", "company", "stipulation", "queue_exit",
+          "app_note", "published_review", "events")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

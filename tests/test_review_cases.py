@@ -1,6 +1,7 @@
 """Hand-worked cases of the ownership review list: one base detail, each case changing one thing."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -81,13 +82,44 @@ def test_start_from_received_time(spark, scratch):
 
 
 def test_repeated_dates_rows_multiply(spark, scratch):
-    # Start rows pair with start rows (2 x 2); without a channel the district adds no further copies.
+    # The row pairs with 2 starts, each twice again; without a channel the district adds no further copies.
     rows = run(spark, scratch, lambda t: t.__setitem__("app_dates", [(1, D(2018, 5, 2), None, None)] * 2))
     assert len(rows) == 4
     with_channel = run(spark, scratch + "/b", lambda t: t.__setitem__("app_dates", [(1, D(2018, 5, 2), None, 1)] * 2))
     assert len(with_channel) == 8
 
 
+def test_repeated_detail_rows_multiply_three_times(spark, scratch):
+    # 2 detail rows and 3 dates rows: 2 rows x (2 * 3) starts x (2 * 3) copies = 2^3 * 3^2.
+    def change(t):
+        t["app_detail"] = [(1, 1, 0, 2, 3, D(2018, 5, 1), "0001"), (1, 1, 0, 2, 112, D(2018, 5, 1), "0002")]
+        t["app_dates"] = [(1, D(2018, 5, 2), None, None)] * 3
+    rows = run(spark, scratch, change)
+    assert Counter((r.product_short_name, r.account_number) for r in rows) == {("Auto Loan", "0001"): 36, ("SB RE Term", "0002"): 36}
+
+
+def test_other_loan_types_count_as_starts_only(spark, scratch):
+    # The consumer row adds a start and doubles the copies, but gives no row of its own.
+    def change(t):
+        t["app_detail"] = [(1, 1, 0, 2, 3, D(2018, 5, 1), "0001"), (1, 1, 0, 1, 112, D(2018, 6, 1), "0002")]
+    rows = run(spark, scratch, change)
+    assert Counter((r.app_date, r.account_number) for r in rows) == {(D(2018, 5, 2), "0001"): 2, (D(2018, 6, 1), "0001"): 2}
+
+
+def test_starts_before_the_date_are_left_out(spark, scratch):
+    def change(t):
+        t["app_detail"] = [(1, 1, 0, 2, 3, D(2018, 1, 1), "0001")]
+        t["app_dates"] = [(1, D(2018, 3, 31, 23, 59, 59), None, None), (1, D(2018, 4, 1), None, None)]
+    assert [r.app_date for r in run(spark, scratch, change)] == [D(2018, 4, 1)] * 2
+
+
+def test_sorted_by_officer_with_missing_names_first(spark, scratch):
+    def change(t):
+        t["app_party"] = [(1, 1, 0, i, 20, "Made", name, None) for i, name in enumerate(["Up", None, "Aside", "Over", None])]
+    names = [r.servicing_officer for r in run(spark, scratch, change)]
+    assert names == [None, None, "Made Aside", "Made Over", "Made Up"]
+
+
 def test_repeated_fields_multiply(spark, scratch):
     def change(t):
         t["custom_field"] = [(1, 1, -38, "P1"), (1, 1, -38, "P2"), (1, 1, -11, "B1"), (1, 1, -11, "B2"),
