@@ -6,6 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from loanflow.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2018, 9, 4, 14, 0, 0)
@@ -41,5 +45,7 @@ def write_tables(spark, tables: dict[str, list[tuple]], base: str | None = None)
     base = base or tempfile.mkdtemp(prefix="loanflow-cases-")
     for name, schema in SCHEMAS.items():
         rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(base, f"{name}.parquet"))
+        kinds = to_arrow_schema(schema)
+        columns = [pa.array([r[i] for r in rows], field.type) for i, field in enumerate(kinds)]
+        pq.write_table(pa.Table.from_arrays(columns, schema=kinds), os.path.join(base, f"{name}.parquet"))
     return base
