@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from loanflow.llm import (
     bpe,
+    conversation_trie,
     fingerprints,
+    importance,
     jaccard_join,
     language_model,
     line_dedup,
     mixing,
+    page_text,
     sharding,
     token_files,
     toxicity,
@@ -73,3 +76,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place, size and checksum of each document's token ids, as read back from compressed files."""
     return token_files.stored_documents(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight by how like the benchmark its words are, and the rank of the tenth drawn by it."""
+    return importance.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct beginnings of conversations that continue the opening of their hundred's first one."""
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return conversation_trie.prefix_trie(conversation_trie.with_shared_openings(turns))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.extract_articles(spark.read.parquet(f"{folder}/pages.parquet"))

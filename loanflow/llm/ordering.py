@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from loanflow import session
 
 
+def in_ranges(rows: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """``rows`` dealt into consecutive ranges of the order of ``keys``, with the number of the range in ``range``.
+
+    They are written to ``folder``, so that a task that is run again finds the same ranges.
+    """
+    spark = rows.sparkSession
+    rows.repartitionByRange(*keys).withColumn("range", F.spark_partition_id()).write.parquet(folder)
+    return spark.read.schema(rows.withColumn("range", F.lit(0)).schema).parquet(folder)
+
+
 def in_order(rows: DataFrame, keys: list[str], sums: dict[str, Column], folder: str) -> DataFrame:
     """``rows`` with, for each name in ``sums``, the sum of its expression over all rows before this one.
 
     The order is that of ``keys``, which should identify a row.  The rows are
-    dealt into ranges of the order and written to ``folder``, so that a task
-    that is run again finds the same ranges; then each range adds up its own
-    rows, and only one row for each range is summed over ranges.  The column
+    dealt into ranges of the order; each range adds up its own rows, and only
+    one row for each range is summed over ranges.  The column
     ``range`` has the number of the row's range.
     """
-    spark = rows.sparkSession
-    rows.repartitionByRange(*keys).withColumn("range", F.spark_partition_id()).write.parquet(folder)
-    rows = spark.read.schema(rows.withColumn("range", F.lit(0)).schema).parquet(folder)
+    rows = in_ranges(rows, keys, folder)
     totals = rows.groupBy("range").agg(*[F.sum(x).alias(f"{name}_range") for name, x in sums.items()])
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("range", *[F.coalesce(F.sum(f"{name}_range").over(earlier), F.lit(0)).alias(f"{name}_range") for name in sums])
