@@ -25,6 +25,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few MB, so that a task's memory doesn't grow with their length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
