@@ -150,6 +150,20 @@ def queue_backlog_history(spark: SparkSession, base: str, first: _dt.date = _dt.
     return bl.queue_backlog_history(spark, x.queue_history, x.queue_exit, x.code_list, x.app_detail, x.holiday, first, last, clock)
 
 
+def queue_status_reconciliation(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Visits that explain why the status report and the real backlog differ."""
+    x = _x(spark, base)
+    return bl.queue_status_reconciliation(x.queue_history, x.queue_exit, x.code_list, x.app_detail, as_of)
+
+
+def queue_survival_curve(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Share of visits still in each queue after so many days."""
+    from loanflow.operators.survival import queue_survival_curve as curve
+
+    x = _x(spark, base)
+    return curve(x.queue_history, x.queue_exit, as_of)
+
+
 # --- intake -------------------------------------------------------------------------------------------------
 
 def previous_day_intake(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF,
@@ -268,6 +282,21 @@ def decision_turnaround(spark: SparkSession, base: str) -> DataFrame:
     return turnaround(x.app_detail, x.app_dates, x.app_status, x.code_list, x.holiday)
 
 
+def company_version_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which a company's name and ownership type stayed the same."""
+    from loanflow.operators.versions import company_version_periods as periods
+
+    return periods(_x(spark, base).company)
+
+
+def application_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Details and requested amounts by loan type, product, district and decision, with every subtotal."""
+    from loanflow.operators.cube import application_cube as cube
+
+    x = _x(spark, base)
+    return cube(x.app_detail, x.app_dates, x.code_list, x.custom_field, x.app_status, x.requested_amount)
+
+
 def amount_band_summary(spark: SparkSession, base: str) -> DataFrame:
     """Requested totals of live details by size band and loan type."""
     x = _x(spark, base)
@@ -337,6 +366,21 @@ def review_list_changes(spark: SparkSession, base: str, old_date: _dt.date | Non
     return changes(_x(spark, base).published_review, old_date, new_date)
 
 
+def ownership_follow_up(spark: SparkSession, base: str, cfg: OwnershipReviewConfig = OwnershipReviewConfig()) -> DataFrame:
+    """Reviewed details that still lack something, with the officers to ask."""
+    from loanflow.plans import follow_up
+
+    return follow_up.ownership_follow_up(_tables(_x(spark, base), follow_up.TABLES), cfg)
+
+
+def daily_report_run(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF, output_path: str | None = None) -> DataFrame:
+    """Store the day's queue status and review list, and return what changed since the list published before."""
+    from loanflow.plans import follow_up
+
+    tables = _tables(_x(spark, base), (*orv.TABLES, "holiday", "published_review"))
+    return follow_up.daily_report_run(spark, tables, output_path or session.run_dir(spark, "daily_report_run"), as_of)
+
+
 def queue_status_history(spark: SparkSession, base: str, first: _dt.date | None = None, last: _dt.date | None = None,
                          clock: _dt.time = _dt.time(14, 0, 0), history_path: str | None = None, resume: bool = False) -> DataFrame:
     """Daily queue status rows for ``[first, last]`` in a resumable history table (default: the week to the as_of day)."""
@@ -405,6 +449,13 @@ def approx_top_custom_values(spark: SparkSession, base: str, k: int = 10) -> Dat
     return top.select("field_id", "field_value", F.col("n").alias("count_estimate"))
 
 
+def queue_reach_sketches(spark: SparkSession, base: str, days: int = 30, output_path: str | None = None) -> DataFrame:
+    """Estimated distinct details that reached each queue in the days up to each date, from stored daily summaries."""
+    from loanflow.operators.reach import queue_reach_sketches as reach
+
+    return reach(spark, _x(spark, base).queue_history, output_path or session.run_dir(spark, "queue_reach"), days)
+
+
 def median_dwell_by_queue(spark: SparkSession, base: str) -> DataFrame:
     dwell = qs.queue_dwell_times(_x(spark, base).queue_history)
     out = sk.exact_percentiles(dwell, ["queue_id"], "dwell_seconds", {"median_seconds": 0.5, "p90_seconds": 0.9})

@@ -157,3 +157,31 @@ def queue_exit_times(queue_history: DataFrame, queue_exit: DataFrame) -> DataFra
     return visits.where(F.col("exited_ts").isNotNull()).join(newest, list(K2)).select(
         "entry_id", *K2, "queue_id", "entered_ts", "exited_ts", stay.cast("bigint").alias("stay_seconds"),
         (place < F.col("newest")).alias("has_next_entry"))
+
+
+def queue_status_reconciliation(queue_history: DataFrame, queue_exit: DataFrame, code_list: DataFrame, app_detail: DataFrame,
+                                as_of: _dt.datetime, queues=config.MONITORED_QUEUES) -> DataFrame:
+    """Visits that the status report counts otherwise than once for each loan type in which they really waited.
+
+    ``counted`` is how often the report counts the visit, by its flag and with
+    all repeated rows; ``waiting`` is 1 if it waited at the clock time by entry
+    and exit.  ``reason`` is ``not_entered``, ``left``, ``not_flagged`` or
+    ``repeated``.  The sum of ``waiting - counted`` is the difference between the
+    backlog and the report.
+    """
+    known = queue_names(code_list).select("queue_id")
+    visits = queue_history.where(F.col("queue_id").isin(*queues)).join(F.broadcast(known), "queue_id", "left_semi").groupBy(
+        *queue_history.columns).agg(F.count(F.lit(1)).alias("copies"))
+    exits = queue_exit.where(F.col("exited_ts").isNotNull()).select("entry_id", "exited_ts").distinct()
+    types = live_details(app_detail).where(F.col("loan_type_id").isin(config.CONSUMER, config.SMALL_BUSINESS)).groupBy(
+        *K2, "loan_type_id").agg(F.count(F.lit(1)).alias("rows"))
+    now, entered = ts_lit(as_of), F.coalesce(F.col("entered_ts") <= ts_lit(as_of), F.lit(False))
+    flagged = F.coalesce(F.col("is_current") == 1, F.lit(False))
+    waits = entered & F.when(F.col("exited_ts").isNotNull(), F.col("exited_ts") > now).otherwise(flagged)
+    rows = visits.join(exits, "entry_id", "left").join(types, list(K2)).select(
+        "entry_id", "loan_type_id", *K2, "queue_id", "entered_ts", "exited_ts",
+        F.when(flagged, F.col("copies") * F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("counted"),
+        F.when(waits, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("waiting"))
+    reason = (F.when((F.col("waiting") == 0) & ~entered, "not_entered").when(F.col("waiting") == 0, "left")
+              .when(F.col("counted") == 0, "not_flagged").otherwise("repeated"))
+    return rows.where("counted <> waiting").withColumn("reason", reason)

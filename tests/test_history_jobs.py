@@ -118,3 +118,60 @@ def test_exposure_ignores_repeated_rows_and_takes_its_own_detail_limit(spark):
     marks = lambda **limits: {r.group_id: (r.details, r.only_together) for r in related_borrower_exposure(*frames, **limits).collect()}
     assert marks() == {1: (2, True), 3: (1, False)}
     assert marks(detail_limit="50000") == {1: (2, False), 3: (1, False)}
+
+
+def test_reconciliation_explains_the_whole_difference(spark):
+    base = data_dir("odd")
+    rows = jobs.queue_status_reconciliation(spark, base).groupBy("loan_type_id").agg(F.sum(F.col("waiting") - F.col("counted"))).collect()
+    report = jobs.queue_status_report(spark, base).first()
+    waiting = {r.loan_type_id: r.waiting for r in jobs.queue_backlog_history(spark, base, dt.date(2018, 9, 4)).collect()}
+    assert dict(map(tuple, rows)) == {1: waiting[1] - report.dlc_total_apps, 2: waiting[2] - report.sblc_total_apps}
+
+
+def test_periods_of_a_party_with_many_versions(spark):
+    rng = random.Random(6)
+    rows = [(1, D(2001, 1, 1) + i * 5 * DAY, rng.choice([None, "Made Up Inc", "made up inc"]), rng.choice([None, 3])) for i in range(900)]
+    want, since = [], None
+    for _, ts, name, kind in rows:
+        if want and want[-1][1:3] == [name, kind]:
+            want[-1][4] += 1
+            continue
+        since = since if want and want[-1][2] == kind else ts
+        want.append([ts, name, kind, since, 1])
+    got = jobs.company_version_periods(spark, write_tables(spark, {"company": rows})).orderBy("valid_from").collect()
+    assert [[r.valid_from, r.trade_name, r.ownership_type_id, r.ownership_since, r.versions] for r in got] == want
+    assert [r.valid_to for r in got] == [r.valid_from for r in got[1:]] + [None]
+
+
+@pytest.mark.parametrize("days", [1, 7, 30])
+def test_reach_is_close_to_exact_counts(spark, scratch, days):
+    from loanflow.operators import reach
+
+    base = data_dir("odd")
+    visits = [r for r in spark.read.schema(SCHEMAS["queue_history"]).parquet(f"{base}/queue_history.parquet").collect() if r.entered_ts]
+    at = defaultdict(list)
+    for r in visits:
+        at[r.queue_id, r.entered_ts.date()].append((r.app_id, r.app_detail_id))
+    got = jobs.queue_reach_sketches(spark, base, days, f"{scratch}/reach").collect()
+    assert {(r.queue_id, r.day) for r in got} == set(at)
+    for r in got:
+        span = [x for i in range(days) for x in at.get((r.queue_id, r.day - i * DAY), ())]
+        assert r.visits == len(span) and abs(r.details_estimate - len(set(span))) <= max(1, 0.05 * len(set(span)))
+    first, last = dt.date(2017, 3, 1), dt.date(2018, 2, 11)
+    for r in reach.reach_between(spark.read.parquet(f"{scratch}/reach"), first, last).collect():
+        span = {x for (queue, day), found in at.items() if queue == r.queue_id and first <= day <= last for x in found}
+        assert abs(r.details_estimate - len(span)) <= max(2, 0.08 * len(span))
+
+
+def test_daily_run_replaces_its_own_day_only(spark, scratch):
+    base = data_dir("odd")
+    run = lambda day: {tuple(r) for r in jobs.daily_report_run(spark, base, D(2018, 8, day, 14), f"{scratch}/run").collect()}
+    stored = lambda: sorted((str(r.run_date), r.n) for r in spark.read.parquet(f"{scratch}/run/ownership_review").groupBy("run_date").agg(F.count("*").alias("n")).collect())
+    first = run(2)
+    run(3)
+    before = stored()
+    assert run(2) == first and first and stored() == before and len(before) == 2
+    assert spark.read.parquet(f"{scratch}/run/queue_status").count() == 2
+    # Everything of the list published before is gone or changed, as its values are made up.
+    published = spark.read.parquet(f"{base}/published_review.parquet").where("run_date = date'2018-07-02'")
+    assert {r[:2] for r in first if r[2] != "added"} == {tuple(r) for r in published.select("app_id", "app_detail_id").distinct().collect()}
