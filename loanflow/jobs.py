@@ -536,6 +536,16 @@ def daily_intake_stream(spark: SparkSession, base: str, checkpoint_dir: str | No
                                      x.code_list, ck, out)
 
 
+def queue_stay_stream(spark: SparkSession, base: str, checkpoint_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Finished stays per queue and exit day, from the streams of visits and exits."""
+    from loanflow.sources.extracts import stream_extract
+    from loanflow.streaming import views
+
+    _x(spark, base)
+    ck, out = _stream_dirs(spark, "queue_stay_stream", checkpoint_dir, output_dir)
+    return views.queue_stay_stream(spark, stream_extract(spark, base, "queue_history"), stream_extract(spark, base, "queue_exit"), ck, out)
+
+
 # --- models and forecasts -----------------------------------------------------------------------------------
 
 def decision_outcome_model(spark: SparkSession, base: str) -> DataFrame:

@@ -175,3 +175,16 @@ def test_daily_run_replaces_its_own_day_only(spark, scratch):
     # Everything of the list published before is gone or changed, as its values are made up.
     published = spark.read.parquet(f"{base}/published_review.parquet").where("run_date = date'2018-07-02'")
     assert {r[:2] for r in first if r[2] != "added"} == {tuple(r) for r in published.select("app_id", "app_detail_id").distinct().collect()}
+
+
+def test_forecast_is_close_on_days_it_has_not_seen(spark):
+    from loanflow.operators.forecast import backlog_history
+    from loanflow.sources.extracts import Extracts
+
+    base = data_dir("sf0.01")
+    x = Extracts(spark, base)
+    real = {(r.loan_type_id, r.day): r.backlog for r in backlog_history(x.queue_history, x.app_detail, dt.date(2018, 5, 1), dt.date(2018, 8, 31)).collect()}
+    for day in (D(2018, 5, 15, 14), D(2018, 8, 15, 14)):
+        rows = jobs.queue_wait_forecast(spark, base, day).collect()
+        off = [abs(r.forecast_backlog - real[r.loan_type_id, r.day]) / real[r.loan_type_id, r.day] for r in rows]
+        assert len(rows) == 20 and sum(off) / len(off) < 0.05
