@@ -29,6 +29,7 @@ from loanflow.llm.ordering import in_ranges, scratch
 
 DIGEST_BYTES = 16
 BLOCK_TURNS = 1 << 18  # turns of the conversations that one sparse table covers, one conversation at least
+PARTS = 32
 NO_MEMBERS = hashlib.sha256(b"").hexdigest()
 
 
@@ -261,10 +262,13 @@ def prefix_trie(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> Dat
     joined = nodes.where("open").groupBy("path").agg(
         F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"),
         *[F.sum(c).alias(c) for c in figures], F.max("ends").alias("ends"))
-    parents = joined.select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    # A beginning may be extended by a large share of all others, which meet its copies in several parts.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    parents = joined.select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"), copies.alias("part"))
     inside = nodes.where(~F.col("open"))
     columns = ("parent", "depth", "conv_id", *figures, "ends")
-    beside = inside.where("parent_open").select(*columns).unionByName(joined.select(*columns)).join(parents, "parent", "left")
+    beside = inside.where("parent_open").select(*columns).unionByName(joined.select(*columns)).withColumn(
+        "part", F.pmod("conv_id", F.lit(PARTS))).join(parents, ["parent", "part"], "left")
     return inside.where(~F.col("parent_open")).unionByName(beside, allowMissingColumns=True).select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", (F.col("saved") - F.col("texts")).alias("saved_tokens"),
         F.coalesce("ends", F.lit(NO_MEMBERS)).alias("ends_sha256"))
