@@ -15,7 +15,7 @@ from loanflow.llm.ordering import in_order, scratch
 
 GRAM_WORDS = 3
 WINDOW = 12
-POSITION = 1 << 24  # a selected value is hash * POSITION + POSITION - 1 - position
+POSITION = 1 << 30  # more words than a text can have; a selected value is hash * POSITION + POSITION - 1 - position
 
 
 def _once(value: Column, use) -> Column:
@@ -34,7 +34,7 @@ def selected(text: Column) -> Column:
     def grams(h: Column) -> Column:
         last = F.greatest(F.size(h) - GRAM_WORDS, F.lit(0))
         runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftrightunsigned(
-            F.xxhash64(*[F.get(h, i + k) for k in range(GRAM_WORDS)]), 25) * POSITION + (POSITION - 1 - F.pmod(i, F.lit(POSITION))))
+            F.xxhash64(*[F.get(h, i + k) for k in range(GRAM_WORDS)]), 31) * POSITION + (POSITION - 1 - F.pmod(i, F.lit(POSITION))))
         return F.when(F.size(h) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
     def minima(g: Column) -> Column:
@@ -47,7 +47,7 @@ def selected(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared part of two fingerprints' hashes, wherever they stand: 0 to 1; two empty ones are alike."""
-    hashes = lambda x: F.transform(x, lambda v: F.shiftright(v, 24))
+    hashes = lambda x: F.transform(x, lambda v: F.shiftright(v, 30))
     union = F.size(F.array_union(hashes(a), hashes(b)))
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(hashes(a), hashes(b))) / F.greatest(union, F.lit(1)))
 
@@ -55,7 +55,7 @@ def likeness(a: Column, b: Column) -> Column:
 def written(fingerprint: Column) -> Column:
     """Hash and position of every selected run as text."""
     return F.array_join(F.transform(fingerprint, lambda v: F.concat(
-        F.hex(F.shiftright(v, 24)), F.lit("@"), (POSITION - 1 - F.pmod(v, F.lit(POSITION))).cast("string"))), " ")
+        F.hex(F.shiftright(v, 30)), F.lit("@"), (POSITION - 1 - F.pmod(v, F.lit(POSITION))).cast("string"))), " ")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

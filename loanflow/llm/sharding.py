@@ -9,6 +9,8 @@ reader skip files by any of them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,11 @@ def _levels(rows: DataFrame, name: str) -> DataFrame:
                          F.floor((F.row_number().over(by_value) - 1) * LEVELS / F.count(F.lit(1)).over(Window.partitionBy())).alias(f"{name}_level"))
 
 
+def size_level(size: Column, longest: int) -> Column:
+    """Level of a size from 1 to ``longest``, in equal steps of its logarithm."""
+    return F.floor(F.log2(size) * (LEVELS / math.log2(longest + 1)))
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` for every row of ``docs``.
 
@@ -88,7 +95,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/sizes")
     for name in ("lang", "source"):
         rows = rows.join(_levels(rows, name), F.col(name).eqNullSafe(F.col(f"{name}_value")))
-    by_size = F.least(F.floor(F.log2("size") * 2), F.lit(LEVELS - 1))
+    by_size = size_level(F.col("size"), rows.agg(F.max("size")).first()[0] or 1)
     rows = on_curve(rows, [F.col("lang_level"), F.col("source_level"), by_size])
     rows = rows.select("doc_id", "size", "text_crc32", "text_hash", "curve", F.rand(1).alias("tie"))
     rows = in_order(rows, ["curve", "text_hash", "doc_id", "tie"], {"place": F.lit(1), "start": F.col("size")}, f"{folder}/ordered")

@@ -30,3 +30,10 @@ def test_shards_have_equal_bytes(spark):
 
 def test_empty_table(spark):
     assert sharding.assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_have_levels_of_their_own(spark):
+    sizes = [1, 2, 40_000, 400_000, 4_000_000]
+    rows = spark.createDataFrame([(x,) for x in sizes], "size bigint").select(sharding.size_level(F.col("size"), max(sizes)).alias("level"))
+    levels = [r.level for r in rows.collect()]
+    assert levels == sorted(set(levels)) and levels[0] == 0 and levels[-1] == sharding.LEVELS - 1
