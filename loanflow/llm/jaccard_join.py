@@ -48,10 +48,10 @@ def _bins(shingles: np.ndarray) -> np.ndarray:
 
 
 def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << BIN_BITS, np.int64)
+    counts = np.zeros(1 << BIN_BITS, np.int32)
     for batch in batches:
-        if sets := list(shingle_sets(batch["text"])):
-            counts += np.bincount(_bins(np.concatenate(sets)), minlength=len(counts))
+        for shingles in shingle_sets(batch["text"]):
+            np.add.at(counts, _bins(shingles), 1)
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << BLOCK_BITS)
     yield pa.record_batch({"block": pa.array(range(len(blocks)), pa.int32()),
                            "counts": pa.array([x.tobytes() for x in blocks], pa.binary())})
@@ -213,6 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     session.ensure_checkpoint_dir(spark)
+    session.limit_arrow_batches(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     folder = session.run_dir(spark, "near_duplicates")
     classes = spark.sparkContext.broadcast(common_bins(docs))

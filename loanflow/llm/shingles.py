@@ -43,35 +43,37 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-class _Powers:
-    """Powers of the hash base, grown when a longer chunk comes."""
+_UP, _DOWN = _powers(_BASE, 1 << 16), _powers(_BASE_INVERSE, 1 << 16)
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def reach(cls, n: int) -> None:
-        if len(cls.up) < n:
-            cls.up, cls.down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
+def _block_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the words that start at ``starts``; ``values`` has 0 between them."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    n = len(values)
+    up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
+    return mix(np.add.reduceat(values * up[:n], starts) * down[starts])
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the UTF-8 texts ``data[offsets[i]:offsets[i + 1]]``, and each text's first word's index.
 
     ``letters`` has a number for every byte; bytes at 0 separate words and bytes of one number count as equal.
+    Working arrays cover a block of bytes at a time, and at least one word.
     """
-    values = letters[data]
-    solid = values != 0
+    solid = letters[data] != 0
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     starts[edges] = solid[edges]
     at = np.flatnonzero(starts)
-    first = np.searchsorted(at, offsets)
-    if not len(at):
-        return np.zeros(0, np.uint64), first
-    _Powers.reach(len(data))
-    words = np.add.reduceat(values * _Powers.up[: len(data)], at) * _Powers.down[at]
-    return mix(words), first
+    found, word = [np.zeros(0, np.uint64)], 0
+    while word < len(at):
+        end = max(word + 1, int(np.searchsorted(at, at[word] + len(_UP), "right")) - 1)
+        stop = at[end] if end < len(at) else len(data)
+        found.append(_block_hashes(letters[data[at[word] : stop]], at[word:end] - at[word]))
+        word = end
+    return np.concatenate(found), np.searchsorted(at, offsets)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
