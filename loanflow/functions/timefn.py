@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 
 _EPOCH = _dt.datetime(1970, 1, 1)
 _MICROS = 1_000_000
-_DAY_SECONDS = 86_400
+DAY_SECONDS = 86_400
 # Elapsed seconds are rounded to days through three decimal steps (four, then
 # three places, then none).  Taken together they move a day up once the
 # remainder reaches 43,153 s, which is the same as adding 43,247 s and
 # truncating: 86,400 - 43,153 = 43,247.
-_ROUNDING_OFFSET = 43_247
+ROUNDING_OFFSET = 43_247
 
 
 def ts_lit(value: _dt.datetime | str) -> Column:
@@ -48,7 +48,7 @@ def epoch_seconds(ts: Column) -> Column:
 def python_epoch_seconds(value: _dt.datetime) -> int:
     """``epoch_seconds`` of a Python datetime, for clock literals."""
     delta = value - _EPOCH
-    return delta.days * _DAY_SECONDS + delta.seconds
+    return delta.days * DAY_SECONDS + delta.seconds
 
 
 def elapsed_days(entered_ts: Column, as_of: _dt.datetime) -> Column:
@@ -59,7 +59,7 @@ def elapsed_days(entered_ts: Column, as_of: _dt.datetime) -> Column:
     ``sign(s) * floor((|s| + 43247) / 86400)``.  NULL stays NULL.
     """
     s = F.lit(python_epoch_seconds(as_of)) - epoch_seconds(entered_ts)
-    whole = F.floor((F.abs(s) + F.lit(_ROUNDING_OFFSET)) / F.lit(_DAY_SECONDS)).cast("bigint")
+    whole = F.floor((F.abs(s) + F.lit(ROUNDING_OFFSET)) / F.lit(DAY_SECONDS)).cast("bigint")
     signed = F.when(s < 0, -whole).otherwise(whole)
     return signed.cast(T.DecimalType(7, 0))
 

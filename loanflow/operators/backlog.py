@@ -54,9 +54,9 @@ def _day_at(ts: Column, clock: _dt.time, inclusive: bool) -> Column:
     return F.unix_date(ts.cast("date")) + F.when(same, 0).otherwise(1)
 
 
-def _window_year(day: Column) -> Column:
+def window_year(day: Column, lookback_months: int = config.CALENDAR_LOOKBACK_MONTHS) -> Column:
     """First year of the calendar window of a report on ``day``."""
-    return F.year(F.add_months(day, -config.CALENDAR_LOOKBACK_MONTHS))
+    return F.year(F.add_months(day, -lookback_months))
 
 
 def waiting_spans(visits: DataFrame, app_detail: DataFrame, first: _dt.date, last: _dt.date, clock: _dt.time) -> DataFrame:
@@ -93,14 +93,14 @@ def _blocks(lo: Column, hi: Column, levels: int) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def _non_business_upto(years: DataFrame, bounds: DataFrame, holiday: DataFrame) -> DataFrame:
-    """``window_year, day, nb``: non-business dates from the first of the days up to each, as seen by each window."""
+def non_business_upto(windows: DataFrame, bounds: DataFrame, holiday: DataFrame, years: int = config.CALENDAR_YEARS) -> DataFrame:
+    """``window_year, day, nb``: non-business dates from ``from_day`` up to each day until ``to_day``, as seen by each window."""
     off = holiday_dates(holiday).where(F.col("day").isNotNull()).select("day", F.lit(1).alias("off")).distinct()
     days = bounds.select(F.explode(F.sequence("from_day", "to_day")).alias("day")).join(F.broadcast(off), "day", "left")
-    in_window = F.year("day").between(F.col("window_year"), F.col("window_year") + (config.CALENDAR_YEARS - 1))
+    in_window = F.year("day").between(F.col("window_year"), F.col("window_year") + (years - 1))
     closed = F.col("off").isNotNull() | (F.dayofweek("day").isin(*_SATURDAY_SUNDAY) & in_window)
     running = Window.partitionBy("window_year").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.crossJoin(F.broadcast(years)).select(
+    return days.crossJoin(F.broadcast(windows)).select(
         "window_year", F.unix_date("day").alias("day"), F.sum(closed.cast("int")).over(running).alias("nb"))
 
 
@@ -115,14 +115,14 @@ def queue_backlog_history(spark: SparkSession, queue_history: DataFrame, queue_e
     session.ensure_checkpoint_dir(spark)
     spans = waiting_spans(monitored_visits(queue_history, queue_exit, code_list, queues), app_detail, first, last, clock).checkpoint()
     days = spark.range(1).select(F.explode(F.sequence(date_lit(first), date_lit(last))).alias("date")).select(
-        F.unix_date("date").alias("day"), _window_year(F.col("date")).alias("window_year"))
+        F.unix_date("date").alias("day"), window_year(F.col("date")).alias("window_year"))
     windows = days.groupBy("window_year").agg(F.min("day").alias("window_lo"), F.max("day").alias("window_hi"))
     bounds = spans.agg(F.date_from_unix_date(F.coalesce(F.min("entry_day") - 1, F.lit((first - _dt.date(1970, 1, 1)).days))).alias("from_day"),
                        date_lit(last).alias("to_day"))
-    nb = _non_business_upto(windows.select("window_year"), bounds, holiday)
+    nb = non_business_upto(windows.select("window_year"), bounds, holiday)
 
     levels = max((last - first).days + 1, 1).bit_length()
-    year = lambda number: _window_year(F.date_from_unix_date(number))
+    year = lambda number: window_year(F.date_from_unix_date(number))
     cut = spans.withColumn("window_year", F.explode(F.sequence(year(F.col("lo")), year(F.col("hi"))))).join(F.broadcast(windows), "window_year")
     aged = cut.join(nb.withColumn("day", F.col("day") + 1), (F.col("entry_day") == F.col("day")) & (cut["window_year"] == nb["window_year"]))
     blocks = aged.select(

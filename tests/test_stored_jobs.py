@@ -72,3 +72,14 @@ def test_history_rows_equal_daily_reports_and_resume(spark, scratch):
     one = jobs.queue_status_history(spark, base, first=d2, last=d2, history_path=path).collect()
     assert [r.report_day for r in one] == [d2]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_history_follows_the_calendar_window_and_odd_entries(spark, scratch):
+    """Days around the change of window, early and late clocks, and entries in the future, against single reports."""
+    base = data_dir("odd")
+    for i, (day, clock) in enumerate([(dt.date(2018, 2, 27), dt.time(14)), (dt.date(2018, 8, 31), dt.time(1, 30)), (dt.date(2019, 2, 28), dt.time(23, 59, 59))]):
+        rows = jobs.queue_status_history(spark, base, day, day + dt.timedelta(days=2), clock, f"{scratch}/history{i}").collect()
+        assert len(rows) == 3
+        for r in rows:
+            report = jobs.queue_status_report(spark, base, dt.datetime.combine(r.report_day, clock), output_path=f"{scratch}/{i}-{r.report_day}")
+            assert tuple(r)[1:] == tuple(report.first())
