@@ -51,7 +51,9 @@ def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << BIN_BITS, np.int32)
     for batch in batches:
         for shingles in shingle_sets(batch["text"]):
-            np.add.at(counts, _bins(shingles), 1)
+            bins = _bins(shingles)  # in order, as the shingles are
+            first = np.flatnonzero(np.diff(bins, prepend=-1))
+            counts[bins[first]] += np.diff(first, append=len(bins)).astype(np.int32)
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << BLOCK_BITS)
     yield pa.record_batch({"block": pa.array(range(len(blocks)), pa.int32()),
                            "counts": pa.array([x.tobytes() for x in blocks], pa.binary())})
