@@ -6,8 +6,7 @@ next queue entry by then (a last visit still flagged current stays open).
 Visits are turned into +1 on their entry day and -1 on their exit day, summed
 per (loan type, day) and accumulated over days, so the history costs one
 aggregate over the visits and a window over days.  The forecast starts from the
-last backlog and adds the mean change over as many business days in the recent
-history.
+last backlog and adds the mean change over as many days in the recent history.
 """
 
 from __future__ import annotations
@@ -63,18 +62,16 @@ def queue_wait_forecast(spark: SparkSession, queue_history: DataFrame, app_detai
     """
     last = as_of.date()
     first = last - _dt.timedelta(days=history_days - 1)
-    # History and future are counted in business days, of which the calendar window holds a few hundred.
-    calendar = business_calendar(spark, holiday, as_of).where("is_business").select("day")
-    hist = backlog_history(queue_history, app_detail, first, last).join(F.broadcast(calendar), "day")
-    hist = hist.withColumn("at", F.row_number().over(Window.partitionBy("loan_type_id").orderBy("day")))
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    later = hist.select("loan_type_id", F.col("at").alias("then"), F.col("backlog").alias("reached"))
-    changes = hist.select("loan_type_id", "at", "backlog", ahead).withColumn("then", F.col("at") + F.col("horizon")).join(
-        later, ["loan_type_id", "then"]).groupBy("loan_type_id", "horizon").agg(F.avg(F.col("reached") - F.col("backlog")).alias("change"))
+    hist = backlog_history(queue_history, app_detail, first, last)
+    upcoming = business_calendar(spark, holiday, as_of).where(F.col("is_business") & (F.col("day") > date_lit(last)))
+    steps = upcoming.select("day", F.row_number().over(Window.orderBy("day")).alias("horizon")).where(F.col("horizon") <= horizon).withColumn(
+        "days", F.datediff("day", date_lit(last)))
+    # One row per day of the history and forecast day.
+    later = hist.select("loan_type_id", F.col("day").alias("then"), F.col("backlog").alias("reached"))
+    changes = hist.crossJoin(F.broadcast(steps.select("days"))).withColumn("then", F.date_add("day", F.col("days"))).join(
+        later, ["loan_type_id", "then"]).groupBy("loan_type_id", "days").agg(F.avg(F.col("reached") - F.col("backlog")).alias("change"))
     newest = hist.groupBy("loan_type_id").agg(F.max_by("backlog", "day").alias("last_backlog"))
-    steps = calendar.where(F.col("day") > date_lit(last)).select("day", F.row_number().over(Window.orderBy("day")).alias("horizon")).where(
-        F.col("horizon") <= horizon)
-    rows = steps.crossJoin(F.broadcast(newest)).join(changes, ["loan_type_id", "horizon"], "left")
+    rows = steps.crossJoin(F.broadcast(newest)).join(changes, ["loan_type_id", "days"], "left")
     expected = F.col("last_backlog") + F.coalesce("change", F.lit(0.0))
     return rows.select("loan_type_id", "day", F.col("horizon").cast("int").alias("horizon"),
                        F.greatest(expected, F.lit(0.0)).cast("double").alias("forecast_backlog"), "last_backlog")
