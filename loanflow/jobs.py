@@ -21,6 +21,7 @@ from loanflow.operators import audits as aud
 from loanflow.operators import backlog as bl
 from loanflow.operators import calendar as cal
 from loanflow.operators import intake as itk
+from loanflow.operators import paths as pth
 from loanflow.operators import queues as qs
 from loanflow.operators import sketches as sk
 from loanflow.plans import ownership_review as orv
@@ -133,6 +134,11 @@ def queue_revisit_loops(spark: SparkSession, base: str) -> DataFrame:
     return qs.queue_revisit_loops(_x(spark, base).queue_history)
 
 
+def frequent_queue_paths(spark: SparkSession, base: str, min_percent: float = 20) -> DataFrame:
+    """Successions of queues that many details go through, detours and returns included."""
+    return pth.frequent_queue_paths(_x(spark, base).queue_history, min_percent)
+
+
 def multiple_current_queue_audit(spark: SparkSession, base: str) -> DataFrame:
     return qs.multiple_current_queue_audit(_x(spark, base).queue_history)
 
