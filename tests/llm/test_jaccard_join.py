@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -59,3 +60,13 @@ def test_empty_table_and_repeated_rows(spark):
         [(5, 2, 5), (5, 2, 5), (None, 2, 5), (None, 1, None), (7, 0, 7)], key=key)
     assert sorted((r.doc_id or -1, r.region or "") for r in jaccard_join.one_of_each_group(docs).collect()) == [
         (-1, "y"), (-1, "y"), (5, "x"), (7, "")]
+
+
+def test_driver_holds_few_bytes_for_each_bin(spark):
+    docs = spark.createDataFrame([(i, f"the same five words here {i}", None) for i in range(200)], SCHEMA)
+    tracemalloc.start()
+    classes = jaccard_join.common_bins(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (classes > 0).sum() == 1 and len(classes) == 1 << jaccard_join.BIN_BITS
+    assert peak < 5 * len(classes)
