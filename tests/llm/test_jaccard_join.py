@@ -4,6 +4,7 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pytest
 
 from loanflow.llm import jaccard_join
@@ -70,3 +71,11 @@ def test_driver_holds_few_bytes_for_each_bin(spark):
     tracemalloc.stop()
     assert (classes > 0).sum() == 1 and len(classes) == 1 << jaccard_join.BIN_BITS
     assert peak < 5 * len(classes)
+
+
+def test_marks_of_members_reach_the_driver_packed(spark):
+    ids = [0, 63, 64, -1, 5 + (1 << jaccard_join.BIN_BITS)]
+    words = jaccard_join._marked_places(spark.createDataFrame([(i,) for i in ids * 2], "doc_id bigint"))
+    bits = np.unpackbits(words.view(np.uint8), bitorder="little")
+    assert np.flatnonzero(bits).tolist() == [0, 5, 63, 64, (1 << jaccard_join.BIN_BITS) - 1]
+    assert words.nbytes == (1 << jaccard_join.BIN_BITS) // 8
