@@ -1,15 +1,22 @@
 """Successions of queues that many details go through, with any other visits in between.
 
-Paths grow by one queue at a time.  For every path that it contains, a detail keeps only
-the place where its earliest match ends; the next queue must come after that place.  A
-path that too few details contain is dropped with all its extensions, as no longer path
-can be more frequent.  Histories are stored in blocks of limited length that also know
-where each queue comes next in later blocks, so a match finds all its continuations in
-one row, however long the detail's history is.
+Paths grow by one queue at a time.  A path can only be frequent if it is still frequent
+without its first queue and without its last, so each round counts just those paths.  A
+detail contains a path if each queue has a visit after the earliest place where the
+queues before it were found.
+
+Histories are stored in blocks of limited length.  Those that fit into one block are
+searched in place, for all paths of a round together.  The blocks of longer ones also
+know where each queue comes next in later blocks, so a match finds all its continuations
+in one row, however long the detail's history is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +24,20 @@ from loanflow import session
 from loanflow.operators.queues import visit_sequence
 from loanflow.sources.schemas import K2
 
+PATH = "array<bigint>"
+
 
-def _blocks(visits: DataFrame, queues: list[int], size: int) -> DataFrame:
-    """``K2, block, visited, later``: the queues of up to ``size`` visits in order, and each queue's first place after them."""
-    placed = visits.withColumn("block", F.expr(f"(seq - 1) div {size}"))
-    blocks = placed.groupBy(*K2, "block").agg(F.array_sort(F.collect_list(F.struct("seq", "queue_id")))["queue_id"].alias("visited"))
-    # Only histories of several blocks have anything later.
-    several = placed.where("block > 0").select(*K2).distinct()
-    firsts = placed.join(several, list(K2), "left_semi").groupBy(*K2, "block", "queue_id").agg(F.min("seq").alias("seq"))
-    grid = firsts.select(*K2, "block").distinct().withColumn("queue_id", F.explode(F.array(*map(F.lit, queues)).cast("array<bigint>")))
+def _blocks(visits: DataFrame, size: int) -> DataFrame:
+    """``K2, block, visited``: the queues of up to ``size`` visits in order."""
+    return visits.groupBy(*K2, F.expr(f"(seq - 1) div {size}").alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("seq", "queue_id")))["queue_id"].alias("visited"))
+
+
+def _with_later(blocks: DataFrame, queues: list[int], size: int) -> DataFrame:
+    """Add ``later``: the first place of each of the queues after the block."""
+    firsts = blocks.select(*K2, "block", F.posexplode("visited").alias("place", "queue_id")).groupBy(*K2, "block", "queue_id").agg(
+        F.min(F.col("block") * size + F.col("place") + 1).alias("seq"))
+    grid = blocks.select(*K2, "block", F.explode(F.array(*map(F.lit, queues)).cast(PATH)).alias("queue_id"))
     after = Window.partitionBy(*K2, "queue_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     later = grid.join(firsts, [*K2, "block", "queue_id"], "left").withColumn("seq", F.min("seq").over(after)).where(
         "seq is not null").groupBy(*K2, "block").agg(F.collect_list(F.struct("queue_id", "seq")).alias("later"))
@@ -44,6 +56,36 @@ def _extended(matches: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
         *K2, F.concat("path", F.array("next.queue_id")).alias("path"), F.col("next.seq").alias("seq"))
 
 
+def count_containing(visited: pa.ListArray, paths: list[tuple[int, ...]]) -> np.ndarray:
+    """How many histories contain each path; paths are sorted, so that neighbours share the search for their beginning."""
+    queues, ends = visited.flatten().to_numpy(), np.cumsum(visited.value_lengths().to_numpy().astype(np.int64))
+    n, following = len(queues), {}
+    for queue in {q for path in paths for q in path}:  # the queue's first place from each place on
+        places = np.where(queues == queue, np.arange(n), n)
+        following[queue] = np.append(np.minimum.accumulate(places[::-1])[::-1], n)
+    found, before = np.zeros(len(paths), np.int64), ()
+    reached = [np.append(0, ends[:-1])]  # where the search goes on after each queue; the history's end if it wasn't found
+    for i, path in enumerate(paths):
+        same = next((k for k, (a, b) in enumerate(zip(before, path)) if a != b), len(before))
+        del reached[same + 1 :]
+        for queue in path[same:]:
+            place = following[queue][reached[-1]]
+            reached.append(np.minimum(place + 1, ends))
+        found[i], before = np.count_nonzero(place < ends), path
+    return found
+
+
+def _counter(paths: list[tuple[int, ...]]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(paths), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                found += count_containing(batch["visited"], paths)
+        yield pa.record_batch({"path": pa.array(paths, pa.list_(pa.int64())), "details": pa.array(found)})
+
+    return count
+
+
 def frequent_queue_paths(queue_history: DataFrame, min_percent: float = 20, block_size: int = 1000) -> DataFrame:
     """``path, details``: queue successions of two or more that at least ``min_percent`` of the details contain.
 
@@ -54,24 +96,29 @@ def frequent_queue_paths(queue_history: DataFrame, min_percent: float = 20, bloc
         raise ValueError("min_percent must be above 0")
     spark = queue_history.sparkSession
     session.ensure_checkpoint_dir(spark)
-    reached = queue_history.where("entered_ts is not null").select(*K2, "queue_id").distinct().checkpoint()
-    least = reached.select(*K2).distinct().count() * min_percent
-    # Queue codes are a fixed list, so the frequent ones are few.
+    session.limit_arrow_batches(spark)
+    blocks = _blocks(visit_sequence(queue_history, with_next=False), block_size).checkpoint()
+    least = blocks.where("block = 0").count() * min_percent
+    whole = (F.col("block") == 0) & (F.size("visited") < block_size)  # nothing can follow a block that isn't full
+    short, long = blocks.where(whole).select("visited"), blocks.where(~whole)
+    reached = short.select(F.explode(F.array_distinct("visited")).alias("queue_id")).unionByName(
+        long.select(*K2, F.explode("visited").alias("queue_id")).distinct().select("queue_id"))
+    # Queue codes are a fixed list, and how many paths are frequent depends on the share asked for, not on the number of details.
     queues = [r.queue_id for r in reached.groupBy("queue_id").count().where(F.col("count") * 100 >= least).collect()]
-    visits = visit_sequence(queue_history.where(F.col("queue_id").isin(queues)), with_next=False)
-    blocks = _blocks(visits, queues, block_size).checkpoint()
-
-    found = spark.createDataFrame([], "path array<bigint>, details bigint")
-    start = blocks.where("block = 0").select(*K2, F.array().cast("array<bigint>").alias("path"), F.lit(0).cast("bigint").alias("seq"))
-    matches, frequent = _extended(start, blocks, block_size), None
-    while True:
-        matches = _extended(matches, blocks, block_size)
-        if frequent is not None:  # a path without its first queue is at least as frequent
-            tails = frequent.select(F.col("path").alias("tail"))
-            matches = matches.join(tails, F.expr("slice(path, 2, size(path) - 1)") == F.col("tail"), "left_semi")
-        matches = matches.checkpoint()
-        frequent = matches.groupBy("path").agg(F.count(F.lit(1)).alias("details")).where(F.col("details") * 100 >= least).checkpoint()
-        if frequent.isEmpty():
-            return found
-        found = found.unionByName(frequent)
-        matches = matches.join(frequent, "path", "left_semi")
+
+    matches = None
+    if queues and not long.isEmpty():
+        long = _with_later(long, queues, block_size).checkpoint()
+        start = long.where("block = 0").select(*K2, F.array().cast(PATH).alias("path"), F.lit(0).cast("bigint").alias("seq"))
+        matches = _extended(start, long, block_size)
+    found, frequent = [], {(q,) for q in queues}
+    while paths := sorted((*p, q) for p in frequent for q in queues if (*p[1:], q) in frequent):
+        counts = short.mapInArrow(_counter(paths), f"path {PATH}, details bigint")
+        if matches is not None:
+            wanted = spark.createDataFrame([(list(p),) for p in paths], f"path {PATH}")
+            matches = _extended(matches, long, block_size).join(wanted, "path", "left_semi").checkpoint()
+            counts = counts.unionByName(matches.groupBy("path").agg(F.count(F.lit(1)).alias("details")))
+        rows = counts.groupBy("path").agg(F.sum("details").alias("details")).where(F.col("details") * 100 >= least).collect()
+        found += rows
+        frequent = {tuple(r.path) for r in rows}
+    return spark.createDataFrame(found, f"path {PATH}, details bigint")

@@ -4,9 +4,10 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from loanflow.operators.paths import frequent_queue_paths
+from loanflow.operators.paths import count_containing, frequent_queue_paths
 from loanflow.sources.schemas import SCHEMAS
 
 START = dt.datetime(2018, 1, 1)
@@ -51,3 +52,10 @@ def test_no_visits_give_no_paths(spark):
     assert frequent_queue_paths(history(spark, [])).count() == 0
     with pytest.raises(ValueError):
         frequent_queue_paths(history(spark, []), 0)
+
+
+def test_histories_are_counted_in_place():
+    histories = [[-1, -2, -1], [-2, -1], [-1], [-2, -2, -1, -1]]
+    paths = [(-2, -2), (-2, -1), (-1, -2), (-1, -1)]
+    assert count_containing(pa.array(histories), paths).tolist() == [1, 3, 1, 2]
+    assert count_containing(pa.array(histories), [(-2, -2, -1), (-2, -1, -1), (-1, -2, -1)]).tolist() == [1, 1, 1]
