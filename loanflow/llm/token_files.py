@@ -14,10 +14,11 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,20 @@ END_ID = 1  # closes every document
 MAX_BITS = 20
 STRIDE = 512
 BLOCK_IDS = 1_000_000
-KNOWN_WORDS = 1_000_000  # encoded words that a Python process remembers
-DOCS_AT_ONCE = 500
+CODES_AT_ONCE = 1 << 15  # packed in arrays that fit a processor's cache
+KNOWN_WORDS = 500_000  # encoded words that a Python process remembers
+TEXT_AT_ONCE = 8 << 20  # bytes of text whose words are looked up together
 WORDS_AT_ONCE = 1000
 SIGN = "~"
+# A word of Latin letters and digits, and the punctuation behind it.  Tokens never span both.
+LATIN = r"^(?P<word>[0-9A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<behind>[!-/:-@\[-`{-~]*)$"
 
 
 class Words:
-    """Encodes texts word by word with a tokenizer that drops white space, remembering some words."""
+    """Encodes texts word by word, remembering some words.
+
+    The tokenizer must drop white space, ignore case and part words from punctuation.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,7 +53,7 @@ class Words:
 
     def learn(self, words) -> None:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))  # frequent words are met early
         new = set(words).difference(self.known)
         # One call takes many words, with a sign between them that is a token of its own there; words with that sign go apart.
         plain = [w for w in new if SIGN not in w]
@@ -60,6 +67,23 @@ class Words:
         for word, found in zip(apart, self.encode(apart)):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text and ``END_ID``, as 32-bit numbers.  Equal words of all texts are looked up once."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        latin, behind = pc.extract_regex(words.dictionary, LATIN).flatten()
+        pieces = pa.concat_arrays([pc.coalesce(pc.ascii_lower(latin), words.dictionary), pc.coalesce(behind, "")]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        self.learn(names)
+        ids = pa.array([self.known[n] for n in names], pa.large_binary()).take(pieces.indices)
+        ids = pc.binary_join_element_wise(ids[: len(words.dictionary)], ids[len(words.dictionary) :], pa.scalar(b"", pa.large_binary()))
+        ids = pa.concat_arrays([ids, pa.array([np.uint32(END_ID).tobytes()], pa.large_binary())])
+        ends = split.offsets.to_numpy()[1:]
+        found = ids.take(pa.array(np.insert(words.indices.to_numpy(), ends, len(ids) - 1)))
+        _, places, data = found.buffers()
+        cuts = np.frombuffer(places, np.int64)[[0, *(ends + np.arange(1, len(ends) + 1))]].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+
 
 @lru_cache(maxsize=1)
 def known_words(definition: str) -> Words:
@@ -68,34 +92,37 @@ def known_words(definition: str) -> Words:
 
 
 def split(text: str) -> list[str]:
+    """Words of one text for ``Words.learn``."""
     return text.replace("\n", " ").split(" ")
 
 
-ENCODED = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, ids binary"
+ENCODED = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, ids binary, counts binary"
 
 
 def encode_blocks(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Blocks of whole documents, in order of doc_id, with their ids as 32-bit numbers."""
+    """Blocks of whole documents, in order of doc_id, with their ids as 32-bit numbers and each id's count as 64-bit ones."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, names, parts, held, block = known_words(definition.value), [], [], 0, 0
         part = TaskContext.get().partitionId()
-        end = np.uint32(END_ID).tobytes()
 
         def close():
+            ids = b"".join(parts)
+            counts = np.bincount(np.frombuffer(ids, np.uint32)).astype(np.int64).tobytes()
             return pa.record_batch({
                 "part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()), "doc_ids": pa.array([names], pa.list_(pa.int64())),
-                "sizes": list_column([np.array([len(p) // 4 for p in parts])], pa.int64()), "ids": pa.array([b"".join(parts)], pa.binary())})
+                "sizes": list_column([np.array([len(p) // 4 for p in parts])], pa.int64()), "ids": pa.array([ids], pa.binary()),
+                "counts": pa.array([counts], pa.binary())})
 
         for batch in batches:
-            for a in range(0, batch.num_rows, DOCS_AT_ONCE):
-                texts = [split(t) for t in batch["text"].slice(a, DOCS_AT_ONCE).fill_null("").to_pylist()]
-                words.learn(chain.from_iterable(texts))
-                for name, text in zip(batch["doc_id"].slice(a, DOCS_AT_ONCE).to_pylist(), texts):
+            step = max(1, batch.num_rows * TEXT_AT_ONCE // max(1, batch["text"].nbytes))
+            for a in range(0, batch.num_rows, step):
+                found = words.encode_texts(batch["text"].slice(a, step).fill_null(""))
+                for name, ids in zip(batch["doc_id"].slice(a, step).to_pylist(), found):
                     names.append(name)
-                    parts.append(b"".join(map(words.known.__getitem__, text)) + end)
+                    parts.append(ids)
                     held += len(parts[-1]) // 4
                     if held >= BLOCK_IDS:
                         yield close()
@@ -112,14 +139,14 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for data in batch["ids"]:
-                now = np.bincount(np.frombuffer(data.as_buffer(), np.uint32), minlength=len(totals))
-                now[: len(totals)] += totals
-                totals = now
+            for data in batch["counts"]:
+                few, many = sorted([totals, np.frombuffer(data.as_buffer(), np.int64)], key=len)
+                totals = many.copy()
+                totals[: len(few)] += few
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "times": pa.array(totals[seen], pa.int64())})
 
-    rows = encoded.select("ids").mapInArrow(count, "id bigint, times bigint").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
+    rows = encoded.select("counts").mapInArrow(count, "id bigint, times bigint").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
     totals = np.zeros(max([END_ID, *rows["id"].to_pylist()]) + 1, np.int64)  # a row for each id of the vocabulary at most
     totals[rows["id"].to_numpy()] = rows["times"].to_numpy()
     return totals
@@ -156,30 +183,35 @@ def canonical_codes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     spans = 1 << (MAX_BITS - lengths[ids])
     codes = np.zeros(len(lengths), np.int64)
     codes[ids] = (np.cumsum(spans) - spans) >> (MAX_BITS - lengths[ids])
-    table = np.zeros(1 << MAX_BITS, np.int64)
+    table = np.zeros(1 << MAX_BITS, np.uint32)
     table[: spans.sum()] = np.repeat(ids, spans)
-    return codes, table, lengths[table]
+    return codes, table, lengths[table].astype(np.uint8)
 
 
 def pack(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The ids' codes one after the other, and the bit at which every ``STRIDE``-th begins."""
     bits = lengths[ids]
-    start = np.cumsum(bits) - bits
-    word, shifted = start >> 5, codes[ids].astype(np.uint64) << (64 - (start & 31) - bits).astype(np.uint64)
-    size = int(start[-1] + bits[-1] >> 5) + 3
-    # Codes fill different bits of a word, so sums put them together; they are exact in doubles.
-    words = np.bincount(word, shifted >> np.uint64(32), size) + np.bincount(word + 1, shifted & np.uint64(0xFFFFFFFF), size)
+    ends = np.cumsum(bits)
+    start = ends - bits
+    words = np.zeros(int(ends[-1] >> 5) + 3)
+    for a in range(0, len(ids), CODES_AT_ONCE):
+        at, size = start[a : a + CODES_AT_ONCE], bits[a : a + CODES_AT_ONCE]
+        first = int(at[0] >> 5)
+        word, shifted = (at >> 5) - first, codes[ids[a : a + CODES_AT_ONCE]].astype(np.uint64) << (64 - (at & 31) - size).astype(np.uint64)
+        n = int(word[-1]) + 2
+        # Codes fill different bits of a word, so sums put them together; they are exact in doubles.
+        words[first : first + n] += np.bincount(word, shifted >> np.uint64(32), n) + np.bincount(word + 1, shifted & np.uint64(0xFFFFFFFF), n)
     return words.astype("<u4").tobytes(), start[::STRIDE]
 
 
 def unpack(data: bytes, starts: np.ndarray, count: int, table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ``count`` ids that ``pack`` wrote."""
     words, at = np.frombuffer(data, "<u4").astype(np.uint64), starts.copy()
+    pairs = words[:-1] << np.uint64(32) | words[1:]
     out = np.zeros((STRIDE, len(starts)), np.uint32)
-    last = len(words) - 2
+    last = len(pairs) - 1
     for i in range(STRIDE):
-        word = np.minimum(at >> 5, last)
-        window = (words[word] << np.uint64(32) | words[word + 1]) << (at & 31).astype(np.uint64) >> np.uint64(64 - MAX_BITS)
+        window = pairs[np.minimum(at >> 5, last)] << (at & 31).astype(np.uint64) >> np.uint64(64 - MAX_BITS)
         out[i] = table[window]
         at += sizes[window]
     return out.T.ravel()[:count]
@@ -204,7 +236,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
                 kept = {name: batch[name].slice(row, 1) for name in ("part", "block", "doc_ids", "sizes")}
                 yield pa.record_batch(kept | {"starts": list_column([starts], pa.int64()), "bits": pa.array([bits], pa.binary())})
 
-    encoded.mapInArrow(write, BLOCK).write.parquet(f"{folder}/blocks")
+    encoded.drop("counts").mapInArrow(write, BLOCK).write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark, folder: str) -> DataFrame:

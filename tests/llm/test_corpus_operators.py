@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,12 +90,36 @@ def test_words_are_encoded_as_in_their_text():
     assert np.frombuffer(got, np.uint32).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_encoded_as_a_whole_and_their_words_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Word word, WORD.\tword### (word) <|ENDOFTEXT|> <|endoftext|>! x<|endoftext|>", "", " \n", "H\u0331, É! E\u0301. İI; it's it' 12%. ~a~ a~ word\u00a0word\x0bword",
+             "日本, ΣΑΣ. \u0338 >\u0338 ß. ×, a×. \x00 \x1c."]  # made up for the test
+    with open(path, encoding="utf-8") as file:
+        words = token_files.Words(file.read())
+    library = Tokenizer.from_file(path)
+    want = [[*library.encode(t, add_special_tokens=False).ids, token_files.END_ID] for t in texts]
+    assert [np.frombuffer(b, np.uint32).tolist() for b in words.encode_texts(pa.array(texts))] == want
+    assert words.encode_texts(pa.array([], pa.string())) == []
+    words.known.clear()
+    words.encode_texts(pa.array(["Word word, WORD. word###"]))
+    assert set(words.known) == {"word", "", ",", ".", "###"}
+
+
 def test_code_lengths_are_limited():
     lengths = token_files.code_lengths(np.array([0, *(2**i for i in range(30))]))
     assert lengths.max() == token_files.MAX_BITS and lengths[0] == 0
     assert sum(2.0 ** -lengths[lengths > 0]) == 1
 
 
+@pytest.mark.parametrize("count", [1, token_files.STRIDE, token_files.CODES_AT_ONCE, 3 * token_files.CODES_AT_ONCE + 5])
+def test_packed_ids_are_read_back(count):
+    ids = np.random.default_rng(3).geometric(0.01, count).astype(np.uint32)
+    lengths = token_files.code_lengths(np.bincount(ids))
+    codes, *tables = token_files.canonical_codes(lengths)
+    data, starts = token_files.pack(ids, codes, lengths)
+    assert token_files.unpack(data, starts, count, *tables).tolist() == ids.tolist()
+
+
 def test_mix_meets_targets(docs, empty, spark):
     rows = [(i, "w " * (i * 31 % 50), f"s{i % 5}", None, None) for i in range(4000)]
     got = mixing.mix_copies(spark.createDataFrame(rows, SCHEMA)).groupBy("source").agg(
