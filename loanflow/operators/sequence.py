application_timeline: shuffle the events once

Symptom: application_timeline shuffled more than six times its input, and a run over 0.13 GB was stopped for using over 0.81 GB of disk.
Evidence: Until then it had written 808 MB of shuffle data: the union of all events was built and shuffled twice, once for the positions and once for the counts of each day, and each time again from the search for repeats to the days.
Fix: Only applications with over 10,000 rows are split into days, so day counts are needed for those alone; their list has at most 10,000 entries at any data size. Repeats are found in the order in which positions are given, after one shuffle by application.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 992 s, shuffle 8.58 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 3.23 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 7536 -> 4025 s, shuffle 52.42 -> 20.99 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 19.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 504 MB; with hot keys, at 1 GB of input CPU 1515 -> 1023 s, shuffle 8.33 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -6,6 +6,9 @@ here split each key into buckets of its ordering value, number and link rows
 inside each (key, bucket), and then stitch the buckets together from one
 summary row per (key, bucket).  The per-key step sees only bucket summaries,
 so its size is the number of buckets of a key, not the number of rows.
+
+Few keys are that large.  ``large_keys`` finds them, so that a caller can give
+all others no bucket; they are ordered whole and need no stitching.
 """
 
 from __future__ import annotations
@@ -13,6 +16,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanflow.functions.timefn import DAY_SECONDS, epoch_seconds
+
+# A task orders this many rows of one key in passing.
+LARGE_KEY_ROWS = 10_000
+# So many keys at most are split, which keeps their list small at any data size.
+MOST_LARGE_KEYS = 10_000
+
+
+def large_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, bucket_seconds``: the keys with very many rows and the width of their buckets, a short list to broadcast.
+
+    If there are more than ``MOST_LARGE_KEYS``, the largest are taken; each of
+    the others then holds less than one part in so many of all rows.
+    """
+    counts = rows.groupBy(*keys).count().where(F.col("count") > LARGE_KEY_ROWS)
+    # Ordered by the keys too, so that every evaluation takes the same ones.
+    return counts.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_KEYS).select(
+        *keys, F.lit(DAY_SECONDS).alias("bucket_seconds"))
+
+
+def time_bucket(ts: Column) -> Column:
+    """The bucket of a time in rows joined to ``large_keys``; NULL if their key isn't split."""
+    return F.floor(epoch_seconds(ts) / F.col("bucket_seconds"))
+
+
+def distinct_in_buckets(rows: DataFrame, keys: list[str], bucket: str, order: list[str]) -> DataFrame:
+    """``rows`` with exact repeats once, each (key, bucket) in one partition and sorted by ``order``.
+
+    Windows over the same keys, bucket and order then need no shuffle or sort
+    of their own.  Repeats must have the same key and bucket.
+    """
+    first = [*keys, bucket, *order]
+    same = Window.partitionBy(*first, *[c for c in rows.columns if c not in first]).orderBy(*order)
+    dealt = rows.repartition(*keys, bucket)
+    return dealt.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1).drop("_copy")
+
 
 def sequence_within(
     df: DataFrame,
@@ -89,16 +128,17 @@ def running_max_within(
 def rank_within(df: DataFrame, keys: list[str], order: str, bucket: Column, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the key with a smaller ``order`` value, so equal values share a rank.
 
-    ``bucket`` must be non-decreasing in ``order`` and non-NULL, and equal
-    order values must fall in one bucket.  Rows are ranked inside each (key,
-    bucket); the rows of earlier buckets come from one count per bucket.
+    ``bucket`` must be non-decreasing in ``order``, and equal order values must
+    fall in one bucket; it is NULL for all rows of a key that isn't split.
+    Rows are ranked inside each (key, bucket); the rows of earlier buckets come
+    from one count per bucket.  Rows without a key are left out.
     """
     b = "_rank_bucket"
-    data = df.withColumn(b, bucket)
-    data = data.withColumn("_rank_inside", F.rank().over(Window.partitionBy(*keys, b).orderBy(order)))
+    data = df.dropna(subset=keys).withColumn(b, bucket)
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_rank_rows")).select(
-        *keys, b, F.coalesce(F.sum("_rank_rows").over(earlier), F.lit(0)).alias("_rank_before"))
-    joined = data.join(counts, [*keys, b])
-    return joined.withColumn(out, (F.col("_rank_inside") + F.col("_rank_before")).cast("bigint")).drop(
+    counts = data.where(F.col(b).isNotNull()).groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_rank_rows")).select(
+        *keys, b, F.sum("_rank_rows").over(earlier).alias("_rank_before"))
+    data = data.withColumn("_rank_inside", F.rank().over(Window.partitionBy(*keys, b).orderBy(order)))
+    joined = data.join(counts, [*keys, b], "left")
+    return joined.withColumn(out, (F.col("_rank_inside") + F.coalesce("_rank_before", F.lit(0))).cast("bigint")).drop(
         b, "_rank_inside", "_rank_before")

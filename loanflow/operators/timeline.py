@@ -7,30 +7,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.timefn import epoch_seconds
 from loanflow.operators.queues import live_details, queue_names
-from loanflow.operators.sequence import rank_within
+from loanflow.operators.sequence import distinct_in_buckets, large_keys, rank_within, time_bucket
 from loanflow.sources.extracts import codes
 
-_SECONDS_PER_BUCKET = 86_400
-
 
 def _events(rows: DataFrame, ts: str, kind: str, label: Column | None = None, detail: bool = True) -> DataFrame:
     return rows.where(F.col(ts).isNotNull()).select(
         "app_id", (F.col("app_detail_id") if detail else F.lit(None).cast("bigint")).alias("app_detail_id"),
         F.col(ts).alias("event_ts"), F.lit(kind).alias("event_type"),
-        (F.lit(None) if label is None else label).cast("string").alias("label"))
+        (F.lit(None) if label is None else label).cast("string").alias("label"),
+        time_bucket(F.col(ts)).alias("day"))
 
 
 def application_events(t: dict) -> DataFrame:
-    """Distinct dated events of the extracts in ``t``: ``app_id, app_detail_id, event_ts, event_type, label``.
+    """Distinct dated events of the extracts in ``t``: ``app_id, app_detail_id, event_ts, event_type, label, day``.
 
     Versioned extracts give their live rows only.  Events without a time are
-    left out; events of a whole application have no detail.
+    left out; events of a whole application have no detail.  Only applications
+    with very many rows have a ``day``.  The events of an application and day
+    lie in one partition, so repeats are found and positions given there.
     """
+    applications = reduce(DataFrame.unionByName, [rows.select("app_id") for rows in t.values() if "app_id" in rows.columns])
+    large = F.broadcast(large_keys(applications, ["app_id"]))
+    t = {name: rows.join(large, "app_id", "left") if "app_id" in rows.columns else rows for name, rows in t.items()}
     statuses = codes(t["code_list"], "status").select(F.col("code_id").alias("status_id"), "name")
-    visits = t["queue_history"].join(queue_names(t["code_list"]), "queue_id", "left")
-    left = visits.join(t["queue_exit"].where(F.col("exited_ts").isNotNull()), "entry_id")
+    queues = queue_names(t["code_list"])
+    visits = t["queue_history"].join(queues, "queue_id", "left")
+    exits = t["queue_exit"].where(F.col("exited_ts").isNotNull())
+    left = t["queue_history"].join(exits, "entry_id").join(queues, "queue_id", "left")
     requests = live_details(t["document_request"])
     document = F.col("document_id")
     parts = [
@@ -44,7 +49,7 @@ def application_events(t: dict) -> DataFrame:
         _events(requests, "completed_ts", "document_completed", document),
         _events(t["app_note"], "last_update_ts", "note", F.col("note_entry"), detail=False),
     ]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return distinct_in_buckets(reduce(DataFrame.unionByName, parts), ["app_id"], "day", ["event_ts"])
 
 
 TABLES = ("app_detail", "app_dates", "queue_history", "queue_exit", "app_status", "document_request", "app_note", "code_list")
@@ -53,9 +58,8 @@ TABLES = ("app_detail", "app_dates", "queue_history", "queue_exit", "app_status"
 def application_timeline(t: dict) -> DataFrame:
     """The events with their ``position`` in the application's trail; events at one time share a position.
 
-    Positions are found day by day and added up over days, so an application
-    with a large share of all events is spread over many tasks.
+    In an application with very many events, positions are found day by day and
+    added up over days, so that it is spread over many tasks.
     """
-    day = F.floor(epoch_seconds(F.col("event_ts")) / F.lit(_SECONDS_PER_BUCKET))
-    return rank_within(application_events(t), ["app_id"], "event_ts", day, "position").select(
+    return rank_within(application_events(t), ["app_id"], "event_ts", F.col("day"), "position").select(
         "app_id", "app_detail_id", "event_ts", "event_type", "label", "position")

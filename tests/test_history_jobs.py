@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow import jobs
-from loanflow.operators import backlog
+from loanflow.operators import backlog, sequence
 from loanflow.operators.changes import list_changes
 from loanflow.operators.graph import related_borrower_exposure
 from loanflow.operators.turnaround import add_business_days
@@ -50,12 +50,34 @@ def test_exit_times(spark):
     assert sorted((r.entry_id, r.stay_seconds, r.has_next_entry) for r in rows) == [(10, 1, True), (11, None, False)]
 
 
-def test_equal_times_share_a_position_across_buckets(spark):
+@pytest.mark.parametrize("large", [0, 10_000])
+def test_equal_times_share_a_position_across_buckets(spark, monkeypatch, large):
+    monkeypatch.setattr(sequence, "LARGE_KEY_ROWS", large)
     notes = [(7, D(2018, 1, 1) + i // 3 * DAY / 2, f"made up {i}") for i in range(60)]
     rows = jobs.application_timeline(spark, write_tables(spark, {"app_note": notes + notes[:5]})).collect()
     assert sorted((r.event_ts, r.position) for r in rows) == [(ts, 1 + i // 3 * 3) for i, (_, ts, _) in enumerate(notes)]
 
 
+@pytest.mark.parametrize("large", [0, 3, 10_000])
+def test_timeline_of_odd_rows(spark, monkeypatch, large):
+    monkeypatch.setattr(sequence, "LARGE_KEY_ROWS", large)
+    notes = [(1, D(2018, 1, 3), None), (1, D(2018, 1, 3), None), (1, D(2018, 1, 3), ""), (1, None, "made up"), (None, D(2018, 1, 3), "made up")]
+    visits = [(1, 5, 10, -3, 1, D(2018, 1, 2)), (1, 5, 10, -3, 1, D(2018, 1, 2)), (1, 5, 11, -999, 0, D(2018, 1, 4)), (2, None, 12, None, 0, D(2018, 1, 2))]
+    exits = [(10, D(2018, 1, 4)), (10, D(2018, 1, 4)), (12, None), (99, D(2018, 1, 1))]
+    base = write_tables(spark, {"app_note": notes, "queue_history": visits, "queue_exit": exits, "code_list": CODES})
+    rows = [tuple(r) for r in jobs.application_timeline(spark, base).collect()]
+    assert sorted(rows, key=str) == sorted([
+        (1, 5, D(2018, 1, 2), "queue_entered", "Underwriting", 1), (1, None, D(2018, 1, 3), "note", None, 2), (1, None, D(2018, 1, 3), "note", "", 2),
+        (1, 5, D(2018, 1, 4), "queue_left", "Underwriting", 4), (1, 5, D(2018, 1, 4), "queue_entered", None, 4),
+        (2, None, D(2018, 1, 2), "queue_entered", None, 1)], key=str)
+
+
+def test_timeline_moves_events_only_to_their_application_and_day(spark):
+    plan = jobs.application_timeline(spark, write_tables(spark, {}))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "event_type" in line]
+
+
 def test_business_days_equal_counting_them(spark):
     rng = random.Random(5)
     day = lambda: dt.date(rng.choice([1960, 1999, 2017, 2018, 2031]), rng.randrange(1, 13), rng.randrange(1, 29))
