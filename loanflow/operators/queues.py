frequent_queue_paths: order the visits of a detail after one shuffle

Symptom: frequent_queue_paths shuffled about seven times its input, nearly all of it before the first path was counted.
Evidence: Over 0.06 GB it wrote and read 390 MB. Visits were shuffled to find repeats, again by detail and day, and most days of a detail hold a single visit, so the summaries of days were nearly as large as the visits and were shuffled three times more.
Fix: Only details with over 10,000 visits are split into days; their list has at most 10,000 entries at any data size. All other details are ordered whole, and repeats are found in that order, after one shuffle by detail. Dwell times, transitions and revisits use the same numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 678 s, shuffle 4.00 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.44 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 3445 -> 2077 s, shuffle 24.63 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 8.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 814 -> 594 s, shuffle 4.01 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 269 MB.

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow import config
-from loanflow.functions.timefn import elapsed_days, epoch_seconds, ts_lit
+from loanflow.functions.timefn import elapsed_days, ts_lit
 from loanflow.operators import calendar as cal
-from loanflow.operators.sequence import sequence_within
+from loanflow.operators.sequence import distinct_in_buckets, large_keys, sequence_within, time_bucket
 from loanflow.sources.extracts import codes
 from loanflow.sources.schemas import K2
 
-# Ordering buckets for per-detail visit sequences: one per day of entry.
-_SECONDS_PER_BUCKET = 86_400
-
 
 def queue_names(code_list: DataFrame) -> DataFrame:
     """``queue_id, queue_name`` of the queue code set."""
@@ -170,12 +167,14 @@ def visit_sequence(queue_history: DataFrame, with_next: bool = True, carry: tupl
     """Distinct visits with a time, numbered per detail by (entered_ts, entry_id).
 
     Adds ``seq`` and, with ``with_next``, ``next`` (struct of the following
-    visit's ``entered_ts, entry_id``).  Buckets are days of entry, so a detail
-    with many visits is spread over many tasks.
+    visit's ``entered_ts, entry_id``).  A detail with very many visits is split
+    by day of entry and so spread over many tasks.
     """
-    visits = queue_history.where(F.col("entered_ts").isNotNull()).distinct()
-    bucket = F.floor(epoch_seconds(F.col("entered_ts")) / F.lit(_SECONDS_PER_BUCKET))
-    return sequence_within(visits, list(K2), ["entered_ts", "entry_id"], bucket, with_next=with_next, carry=carry)
+    keys, order = list(K2), ["entered_ts", "entry_id"]
+    timed = queue_history.where(F.col("entered_ts").isNotNull()).join(F.broadcast(large_keys(queue_history, keys)), keys, "left")
+    days = timed.select(*queue_history.columns, time_bucket(F.col("entered_ts")).alias("day"))
+    visits = distinct_in_buckets(days, keys, "day", order)
+    return sequence_within(visits, keys, order, F.col("day"), with_next=with_next, carry=carry, whole_keys=True).drop("day")
 
 
 def queue_dwell_times(queue_history: DataFrame) -> DataFrame:

@@ -61,24 +61,28 @@ def sequence_within(
     with_next: bool = True,
     prefix: str = "",
     carry: tuple[str, ...] = (),
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Number rows per ``keys`` in ``order`` and optionally link each to the next row.
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. the day of the
-    ordering time) and non-NULL.  Adds ``{prefix}seq`` (1-based position within
-    the key) and, with ``with_next``, ``{prefix}next`` = struct of the
-    ``order`` and ``carry`` columns of the following row (NULL for the last
-    row).  Rows are expected to be distinct in ``keys + order``.
+    ordering time) and non-NULL; with ``whole_keys`` it is NULL for all rows of
+    a key that isn't split.  Rows without a key are left out.  Adds
+    ``{prefix}seq`` (1-based position within the key) and, with ``with_next``,
+    ``{prefix}next`` = struct of the ``order`` and ``carry`` columns of the
+    following row (NULL for the last row).  Rows are expected to be distinct in
+    ``keys + order``.
     """
     b = f"{prefix}_bucket"
-    data = df.withColumn(b, bucket)
+    data = df.dropna(subset=keys).withColumn(b, bucket) if whole_keys else df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     ordered = F.struct(*[F.col(c) for c in (*order, *carry)])
     data = data.withColumn(f"{prefix}_rn", F.row_number().over(inner))
     if with_next:
         data = data.withColumn(f"{prefix}_lead", F.lead(ordered).over(inner))
 
-    summary = data.groupBy(*keys, b).agg(
+    split = data.where(F.col(b).isNotNull()) if whole_keys else data
+    summary = split.groupBy(*keys, b).agg(
         F.count(F.lit(1)).alias(f"{prefix}_n"),
         F.min(ordered).alias(f"{prefix}_first"),
     )
@@ -89,8 +93,9 @@ def sequence_within(
         F.coalesce(F.sum(f"{prefix}_n").over(before), F.lit(0)).alias(f"{prefix}_offset"),
         *([F.lead(f"{prefix}_first").over(across).alias(f"{prefix}_next_first")] if with_next else []),
     )
-    joined = data.join(summary, [*keys, b], "inner")
-    out = joined.withColumn(f"{prefix}seq", (F.col(f"{prefix}_offset") + F.col(f"{prefix}_rn")).cast("bigint"))
+    joined = data.join(summary, [*keys, b], "left" if whole_keys else "inner")
+    offset = F.coalesce(f"{prefix}_offset", F.lit(0))
+    out = joined.withColumn(f"{prefix}seq", (offset + F.col(f"{prefix}_rn")).cast("bigint"))
     drop = [b, f"{prefix}_rn", f"{prefix}_offset"]
     if with_next:
         out = out.withColumn(f"{prefix}next", F.coalesce(F.col(f"{prefix}_lead"), F.col(f"{prefix}_next_first")))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from loanflow.operators import sequence
 from loanflow.operators.paths import count_containing, frequent_queue_paths
 from loanflow.sources.schemas import SCHEMAS
 
@@ -38,8 +39,9 @@ def plain_search(sequences, percent):
     return {p: n for p, n in found.items() if len(p) > 1}
 
 
-@pytest.mark.parametrize("block_size", [3, 1000])
-def test_paths_equal_a_plain_search(spark, block_size):
+@pytest.mark.parametrize("block_size, large", [(3, 0), (1000, 0), (3, 10_000), (1000, 20)])
+def test_paths_equal_a_plain_search(spark, monkeypatch, block_size, large):
+    monkeypatch.setattr(sequence, "LARGE_KEY_ROWS", large)
     rng = random.Random(4)
     sequences = [[-rng.randint(1, 5) for _ in range(rng.randrange(9))] for _ in range(40)] + [[-rng.randint(1, 5) for _ in range(60)]]
     visits = history(spark, sequences)

@@ -1,12 +1,17 @@
 """Bucketed ordering and exact percentiles, checked against plain Python on random rows."""
 
+import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from loanflow.operators import sequence
+from loanflow.operators.queues import visit_sequence
 from loanflow.operators.sequence import sequence_within
 from loanflow.operators.sketches import exact_percentiles
+from loanflow.sources.schemas import SCHEMAS
 
 
 def test_sequence_numbers_and_links_across_buckets(spark):
@@ -26,6 +31,27 @@ def test_sequence_numbers_and_links_across_buckets(spark):
             assert (None if r.next is None else (r.next.t, r.next.q)) == nxt
 
 
+@pytest.mark.parametrize("large", [0, 30, 10_000])
+def test_visits_are_numbered_alike_however_large_a_detail_is(spark, monkeypatch, large):
+    monkeypatch.setattr(sequence, "LARGE_KEY_ROWS", large)
+    rng = random.Random(7)
+    at = lambda: dt.datetime(2018, 1, 1) + dt.timedelta(hours=rng.randrange(400))
+    rows = [(1, 1, i, rng.randrange(5), 0, at()) for i in range(80)] + [(1, 2, 100 + i, None, None, at()) for i in range(9)]
+    odd = [(1, 2, 200, 3, 0, None), (1, None, 201, 3, 0, at()), (None, 1, 202, 3, 0, at())]
+    got = visit_sequence(spark.createDataFrame(rows + rows[::7] + odd, SCHEMAS["queue_history"])).collect()
+    want = []
+    for detail in (1, 2):
+        visits = sorted((r for r in rows if r[1] == detail), key=lambda r: (r[5], r[2]))
+        want += [(*r, i, n and (n[5], n[2])) for i, (r, n) in enumerate(zip(visits, [*visits[1:], None]), 1)]
+    assert sorted((tuple(r) for r in got), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
+
+
+def test_visits_move_only_to_their_detail_and_day(spark):
+    plan = visit_sequence(spark.createDataFrame([], SCHEMAS["queue_history"]).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "entered_ts" in line]
+
+
 def _interpolated(values, p):
     v = sorted(values)
     h = (len(v) - 1) * p
