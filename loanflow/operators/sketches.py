median_dwell_by_queue: count equal dwell times once for both passes

Symptom: median_dwell_by_queue shuffled far more than it read, and ordered all visits twice.
Evidence: The dwell times were worked out once for the histogram and again for the values in the chosen bins, and the second time all of them were shuffled before the few bins were looked up. Over 0.06 GB this wrote 153 MB and read 255 MB; before visits were numbered after one shuffle, it wrote 388 MB and read 547 MB.
Fix: Equal dwell times of a queue are counted first, and both passes read these counts from one shuffle. The chosen bins, at most four for each queue, are broadcast; queues are a fixed list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 667 s, shuffle 3.85 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.44 GB, longest task 11 -> 34 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 3611 -> 2345 s, shuffle 23.62 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 8.72 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 820 -> 613 s, shuffle 4.01 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.39 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -66,17 +66,22 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, probs: dict[s
 
     For ``n`` sorted values ``v[0..n-1]`` and probability ``p`` the answer is
     ``v[f] + (h - f) * (v[f+1] - v[f])`` with ``h = (n - 1) p`` and
-    ``f = floor(h)``.  Values are first counted per magnitude bin (a bounded
-    number of bins per group), running counts over the bins locate the bins
-    that hold the needed ranks, and only the rows of those bins are counted per
-    distinct value to read off the ranked values.  ``value`` must be integral.
-    Adds ``visits`` (the number of non-NULL values) to the output.
+    ``f = floor(h)``.  Equal values are counted first.  Their counts are added
+    up per magnitude bin (a bounded number of bins per group), running counts
+    over the bins locate the bins that hold the needed ranks, and the counts in
+    those bins give the ranked values.  ``value`` must be integral.  The groups
+    must be a fixed list, such as the queues, as their few bins are broadcast.
+    Rows without a group are left out.  Adds ``visits`` (the number of non-NULL
+    values) to the output.
     """
-    rows = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("bigint").alias("_v"))
-    rows = rows.withColumn("_bin", _magnitude_bin(F.col("_v")))
+    rows = df.select(*group, F.col(value).cast("bigint").alias("_v"))
+    counts = rows.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_k")).withColumn("_bin", _magnitude_bin(F.col("_v")))
+    # The join below leaves out NULLs anyway; without them from the start, both uses of the counts share one shuffle.
+    for name in (*group, "_v", "_bin"):
+        counts = counts.where(F.col(name).isNotNull())
     names = list(probs)
 
-    hist = rows.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    hist = counts.groupBy(*group, "_bin").agg(F.sum("_k").alias("_c"))
     per_group = Window.partitionBy(*group)
     upto = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.select(*group, "_bin", "_c",
@@ -93,8 +98,7 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, probs: dict[s
     ])).alias("t")).where((F.col("t.rank") >= F.col("_before")) & (F.col("t.rank") < F.col("_before") + F.col("_c")))
 
     bins = wanted.select(*group, "_bin", "_before").distinct()
-    in_bins = rows.join(bins, [*group, "_bin"])
-    values = in_bins.groupBy(*group, "_bin", "_before", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    values = counts.join(F.broadcast(bins), [*group, "_bin"])
     inside = Window.partitionBy(*group, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     values = values.select(*group, "_bin", "_v",
                            (F.col("_before") + F.coalesce(F.sum("_k").over(inside), F.lit(0))).alias("_from"),

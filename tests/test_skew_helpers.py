@@ -62,9 +62,9 @@ def _interpolated(values, p):
 
 def test_exact_percentiles_match_sorting(spark):
     rng = random.Random(5)
-    # Group 1 is hot with wide, repeated and negative values; group 2 has a single value; NULLs are skipped.
+    # Group 1 is hot with wide, repeated and negative values; group 2 has a single value; NULLs are skipped, also as a group.
     rows = [(1, rng.choice([rng.randrange(-50, 50), rng.randrange(10 ** 7), 4096, 4096])) for _ in range(3000)]
-    rows += [(2, 42), (2, None), (3, None)] + [(4, rng.randrange(100_000)) for _ in range(25)]
+    rows += [(2, 42), (2, None), (3, None), (None, 7), (None, None)] + [(4, rng.randrange(100_000)) for _ in range(25)]
     df = spark.createDataFrame(rows, "g int, v long")
     probs = {"p10": 0.1, "median": 0.5, "p90": 0.9, "p99": 0.99}
     got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs).collect()}
@@ -74,3 +74,11 @@ def test_exact_percentiles_match_sorting(spark):
         assert r.visits == len(values)
         for name, p in probs.items():
             assert abs(getattr(r, name) - _interpolated(values, p)) < 1e-6
+
+
+def test_percentiles_read_their_rows_once(spark):
+    df = spark.range(3000).selectExpr("id % 3 g", "id v").repartition(3)
+    got = exact_percentiles(df, ["g"], "v", {"median": 0.5})
+    assert sorted(map(tuple, got.collect())) == [(0, 1000, 1498.5), (1, 1000, 1499.5), (2, 1000, 1500.5)]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Range (") == 1
